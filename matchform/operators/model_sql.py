@@ -17,7 +17,7 @@ _ODDS_NAMES = "['AvgH', 'AvgD', 'AvgA']"
 _ODDS_VALUES = "[AvgH, AvgD, AvgA]"
 
 
-def _scoring_ctes(source: str, model_id: int, names: str = _NAMES, values: str = _VALUES) -> str:
+def scoring_ctes(source: str, model_id: int, names: str = _NAMES, values: str = _VALUES) -> str:
     """CTEs ``zrows`` (standardized features) and ``probs`` (softmax) over
     ``source`` scored with one saved model."""
     return rf""", mdl AS (
@@ -51,7 +51,7 @@ HOLDOUT_CTE = MATCHES_CTE + r""", holdout AS (
 
 
 def _holdout_metrics_sql(model_id: int) -> str:
-    return "WITH " + HOLDOUT_CTE + _scoring_ctes("holdout", model_id) + r""", scored AS (
+    return "WITH " + HOLDOUT_CTE + scoring_ctes("holdout", model_id) + r""", scored AS (
   SELECT *, FTR AS true_FTR FROM labelled
 ), labels AS (
   SELECT true_FTR AS label FROM scored UNION SELECT pred_FTR FROM scored
@@ -95,16 +95,16 @@ SELECT CAST(""" + str(model_id) + r""" AS BIGINT) AS model_id, 'season_last_as_t
 
 EVALUATE_MODEL_SQL = _holdout_metrics_sql(1)
 
-EVALUATION_TEST_PREDICTIONS_SQL = "WITH " + HOLDOUT_CTE + _scoring_ctes("holdout", 3) + r"""
+EVALUATION_TEST_PREDICTIONS_SQL = "WITH " + HOLDOUT_CTE + scoring_ctes("holdout", 3) + r"""
 SELECT date, season, home_team, away_team, home_points_last5, home_gf_last5, home_ga_last5,
   home_rest_days, away_points_last5, away_gf_last5, away_ga_last5, away_rest_days, AvgH, AvgD, AvgA,
   FTR AS true_FTR, pred_FTR, pred_proba_A, pred_proba_D, pred_proba_H
 FROM labelled"""
 
-SCORE_HISTORY_WITH_MODEL_SQL = "WITH " + MATCHES_CTE + _scoring_ctes("history", 3) + r"""
+SCORE_HISTORY_WITH_MODEL_SQL = "WITH " + MATCHES_CTE + scoring_ctes("history", 3) + r"""
 SELECT date, home_team, away_team, pred_FTR, pred_proba_A, pred_proba_D, pred_proba_H FROM labelled"""
 
-PREPARE_MODEL_FEATURES_SQL = "WITH " + MATCHES_CTE + _scoring_ctes("history", 3) + r"""
+PREPARE_MODEL_FEATURES_SQL = "WITH " + MATCHES_CTE + scoring_ctes("history", 3) + r"""
 SELECT date, home_team, away_team, z FROM zrows"""
 
 CLASS_DISTRIBUTION_SQL = "WITH " + HOLDOUT_CTE + r"""
@@ -148,7 +148,7 @@ UNPLAYED_CTE = ALL_RECORDS_CTE + r""", fixtures AS (
   WHERE unplayed AND date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
 )"""
 
-PREDICT_FIXTURES_SQL = "WITH " + UNPLAYED_CTE + _scoring_ctes(
+PREDICT_FIXTURES_SQL = "WITH " + UNPLAYED_CTE + scoring_ctes(
     "fixtures", 1, _ODDS_NAMES, _ODDS_VALUES) + r"""
 SELECT file_name, line_no, date, home_team, away_team, pred_FTR, pred_proba_A, pred_proba_D, pred_proba_H,
   greatest(pred_proba_A, pred_proba_D, pred_proba_H) AS pred_confidence,
@@ -156,7 +156,7 @@ SELECT file_name, line_no, date, home_team, away_team, pred_FTR, pred_proba_A, p
     - list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[2] AS pred_margin
 FROM labelled"""
 
-TOP_HOME_WINS_SQL = "WITH " + UNPLAYED_CTE + _scoring_ctes(
+TOP_HOME_WINS_SQL = "WITH " + UNPLAYED_CTE + scoring_ctes(
     "fixtures", 1, _ODDS_NAMES, _ODDS_VALUES) + r"""
 SELECT file_name, line_no, date, home_team, away_team, pred_FTR, pred_proba_H, pred_proba_D, pred_proba_A,
   greatest(pred_proba_A, pred_proba_D, pred_proba_H) AS pred_confidence,
@@ -199,7 +199,7 @@ FIXTURE_FORM_CTE = MATCHES_CTE + r""", fixtures AS (
 
 FIXTURE_PRE_MATCH_FORM_SQL = "WITH " + FIXTURE_FORM_CTE + "\nSELECT * FROM formed"
 
-PREDICT_FIXTURES_WITH_FORM_SQL = "WITH " + FIXTURE_FORM_CTE + _scoring_ctes("formed", 3) + r"""
+PREDICT_FIXTURES_WITH_FORM_SQL = "WITH " + FIXTURE_FORM_CTE + scoring_ctes("formed", 3) + r"""
 SELECT file_name, line_no, date, home_team, away_team, pred_FTR, pred_proba_A, pred_proba_D, pred_proba_H,
   greatest(pred_proba_A, pred_proba_D, pred_proba_H) AS pred_confidence,
   list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[1]
