@@ -294,3 +294,12 @@ SELECT f.file_name,
   coalesce(n_bad_date, 0) AS n_bad_date, first_date, last_date,
   list_has_all(f.header, ['AvgH', 'AvgD', 'AvgA']) AS has_odds
 FROM season_files f LEFT JOIN per_file p USING (file_name)"""
+
+UPSERT_MATCH_RESULTS_SQL = "WITH " + RECORDS_CTE + r"""
+SELECT date, home_team, away_team, Div, season, FTHG, FTAG, FTR, AvgH, AvgD, AvgA, file_name, line_no
+FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY date, home_team, away_team
+                                 ORDER BY f.loaded_at DESC, r.file_name DESC, r.line_no DESC) AS rk
+  FROM records r JOIN season_files f USING (file_name)
+  WHERE date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL)
+WHERE rk = 1"""

@@ -115,7 +115,11 @@ def label_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def per_label_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per group and label; 0/0 gives 0."""
-    lc = label_counts(scored, keys)
+    return scores_from_label_counts(label_counts(scored, keys), keys)
+
+
+def scores_from_label_counts(lc: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-label scores from (correct, predicted, true) counts."""
     prec = _ratio(F.col("n_correct"), F.col("n_pred"))
     rec = _ratio(F.col("n_correct"), F.col("n_true"))
     scores = lc.select(*keys, "label", prec.alias("precision"), rec.alias("recall"), "n_true")
@@ -149,7 +153,10 @@ def classification_report(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def f1_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Macro F1 (plain mean over labels seen in truth or prediction) and the
     support-weighted F1."""
-    per = per_label_scores(scored, keys)
+    return f1_from_scores(per_label_scores(scored, keys), keys)
+
+
+def f1_from_scores(per: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per.groupBy(*keys).agg(
         F.avg("f1").alias("f1_macro"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"),
@@ -175,11 +182,22 @@ def curve_areas(scored: DataFrame, keys: Sequence[str], classes=RESULT_CLASSES)
     positives. Both come from one running sum of positives and negatives over
     distinct scores in ascending order.
     """
+    return areas_from_score_counts(score_counts(scored, keys, classes), keys, classes)
+
+
+def score_counts(scored: DataFrame, keys: Sequence[str], classes=RESULT_CLASSES) -> DataFrame:
+    """Positives and negatives per group, class and distinct score."""
     ovr = one_vs_rest(scored, keys, classes=classes)
-    per_score = ovr.groupBy(*keys, "class", "score").agg(
+    return ovr.groupBy(*keys, "class", "score").agg(
         F.count_if("is_positive").alias("pos"),
         F.count_if(~F.col("is_positive")).alias("neg"),
     )
+
+
+def areas_from_score_counts(per_score: DataFrame, keys: Sequence[str],
+                            classes=RESULT_CLASSES) -> DataFrame:
+    """ROC area and average precision per group and class (plus ``macro``)
+    from per-score positive and negative counts."""
     bucket = F.floor(F.col("score") * SCORE_BUCKETS)
     run = ranking.running_sums(
         per_score, order_cols=["score"], buckets=[bucket],

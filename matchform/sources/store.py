@@ -1,0 +1,147 @@
+"""A stored table that is updated by merges, bucket by bucket.
+
+Rows are spread over ``n_buckets`` hash buckets of a grouping column (such as
+the league), so that a merge reads and rewrites only the buckets it touches.
+Layout under ``root`` (any Hadoop file system):
+
+* ``data/<commit>/__bucket=<b>/`` Parquet files written by one commit, in a
+  folder whose name is unique to that attempt and never reused;
+* ``manifest/<n>.json`` version ``n`` of the table: for each bucket, the
+  commit folder that holds it;
+* ``log/<commit>/`` optional rows recording what a commit consumed (such as
+  processed season files), so a restarted job skips them.
+
+A commit writes new folders first and then publishes the next manifest with
+an atomic rename. A job stopped at any point leaves the previous version
+current; its unpublished folders are never read. Nothing is deleted or
+overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "__bucket"
+
+
+class _FS:
+    """The few Hadoop file system calls the store needs."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, p: str) -> bool:
+        return bool(self._fs.exists(self._Path(p)))
+
+    def names(self, d: str) -> list[str]:
+        if not self.exists(d):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(d))]
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self._Path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_atomic(self, p: str, text: str) -> None:
+        tmp = self._Path(p + f".{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, self._Path(p)):
+            raise OSError(f"could not publish {p}")
+
+
+class BucketedStore:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, group_col: str,
+                 n_buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.group_col = group_col
+        self.n_buckets = n_buckets
+        self.fs = _FS(spark, self.root)
+
+    def bucket_of(self, c: Column | None = None) -> Column:
+        c = F.col(self.group_col) if c is None else c
+        return F.pmod(F.xxhash64(c), F.lit(self.n_buckets)).cast("int")
+
+    # ---------------------------------------------------------------- versions
+
+    def version(self) -> int:
+        vs = [int(n[:-5]) for n in self.fs.names(f"{self.root}/manifest")
+              if n.endswith(".json") and n[:-5].isdigit()]
+        return max(vs, default=0)
+
+    def manifest(self) -> dict:
+        v = self.version()
+        if v == 0:
+            return {"buckets": {}, "logs": []}
+        return json.loads(self.fs.read_text(f"{self.root}/manifest/{v}.json"))
+
+    # ---------------------------------------------------------------- reading
+
+    def _read(self, buckets: dict[str, str]) -> DataFrame:
+        paths = [f"{self.root}/data/{folder}/{BUCKET}={b}" for b, folder in sorted(buckets.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._read(self.manifest()["buckets"])
+
+    def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        """Current rows of some buckets only."""
+        current = self.manifest()["buckets"]
+        return self._read({str(b): current[str(b)] for b in buckets if str(b) in current})
+
+    def touched_buckets(self, groups: DataFrame) -> list[int]:
+        """Bucket numbers of the distinct group values in ``groups`` (at most
+        ``n_buckets`` numbers reach the driver)."""
+        rows = groups.select(self.bucket_of().alias("b")).distinct().collect()
+        return sorted(r.b for r in rows)
+
+    def logged(self, schema: str) -> DataFrame:
+        """Rows logged by every published commit."""
+        logs = self.manifest()["logs"]
+        if not logs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/log/{c}" for c in logs])
+
+    # ---------------------------------------------------------------- writing
+
+    def commit(self, rows: DataFrame, buckets: Iterable[int], log: DataFrame | None = None) -> int:
+        """Replace ``buckets`` with ``rows`` (rows of other buckets are
+        ignored), record ``log``, publish the next version; return it."""
+        buckets = sorted(set(int(b) for b in buckets))
+        m = self.manifest()
+        v = self.version() + 1
+        commit = f"v{v:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/data/{commit}"
+        tagged = rows.select(*[F.col(f.name) for f in self.schema.fields],
+                             self.bucket_of().alias(BUCKET)).where(F.col(BUCKET).isin(buckets))
+        tagged.write.partitionBy(BUCKET).parquet(folder)
+        present = {n.split("=", 1)[1] for n in self.fs.names(folder) if n.startswith(f"{BUCKET}=")}
+        for b in buckets:
+            if str(b) in present:
+                m["buckets"][str(b)] = commit
+            else:
+                m["buckets"].pop(str(b), None)
+        if log is not None:
+            log.write.parquet(f"{self.root}/log/{commit}")
+            m["logs"].append(commit)
+        self.fs.write_atomic(f"{self.root}/manifest/{v}.json", json.dumps(m))
+        return v
