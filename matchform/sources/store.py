@@ -145,3 +145,36 @@ class BucketedStore:
             m["logs"].append(commit)
         self.fs.write_atomic(f"{self.root}/manifest/{v}.json", json.dumps(m))
         return v
+
+
+class EpochLog:
+    """Append-only output of a streaming job, written exactly once per batch.
+
+    Batch ``e`` writes its rows to a fresh folder and then publishes
+    ``done/<e>`` naming it. A batch that Spark runs again after a failure finds
+    its marker and writes nothing; an unpublished folder is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.fs = _FS(spark, self.root)
+
+    def done(self, epoch: int) -> bool:
+        return self.fs.exists(f"{self.root}/done/{epoch}")
+
+    def write(self, epoch: int, rows: DataFrame) -> None:
+        if self.done(epoch):
+            return
+        folder = f"e{epoch:09d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/data/{folder}")
+        self.fs.write_atomic(f"{self.root}/done/{epoch}", folder)
+
+    def read(self) -> DataFrame:
+        marks = [n for n in self.fs.names(f"{self.root}/done") if n.isdigit()]
+        folders = [self.fs.read_text(f"{self.root}/done/{m}") for m in sorted(marks, key=int)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.root}/data/{f}" for f in folders])

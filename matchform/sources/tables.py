@@ -51,3 +51,22 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/matchform/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a Parquet table with the table's own schema.
+
+    A table stored as a single file is watched through a one-file glob, since
+    a stream source watches a folder or a pattern.
+    """
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    src = path
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        src = path[:-1] + f"[{path[-1]}]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(src)
