@@ -129,6 +129,7 @@ SELECT forecast_id,
        WHEN pred_proba_D >= pred_proba_H THEN 'D' ELSE 'H' END AS top_label,
   CASE WHEN pred_proba_A IS NOT NULL AND pred_proba_D IS NOT NULL AND pred_proba_H IS NOT NULL
        THEN greatest(pred_proba_A, pred_proba_D, pred_proba_H) END AS confidence,
-  list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[1]
-    - list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[2] AS margin
+  CASE WHEN pred_proba_A IS NOT NULL AND pred_proba_D IS NOT NULL AND pred_proba_H IS NOT NULL
+       THEN list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[1]
+            - list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[2] END AS margin
 FROM match_forecasts"""
