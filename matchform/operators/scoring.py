@@ -90,35 +90,47 @@ def standardized(model: OutcomeModel) -> list[Column]:
     ]
 
 
-def class_probabilities(model: OutcomeModel) -> dict[str, Column]:
-    """Softmax over the linear class scores, shifted by their maximum."""
-    z = standardized(model)
-    scores = []
-    for coefs, b in zip(model.coefficients, model.intercepts):
+def _staged_probabilities(df: DataFrame, model: OutcomeModel, tag: str) -> tuple[DataFrame, dict]:
+    """Add the model's class probabilities as columns ``__<tag>_p<k>``.
+
+    Computed in stages (standardized features, linear scores, shifted
+    exponentials, probabilities), each stage reading the previous columns, so
+    no expression is repeated inside another and generated code stays small.
+    """
+    z = {f"__{tag}_z{j}": e for j, e in enumerate(standardized(model))}
+    df = df.withColumns(z)
+    zc = [F.col(n) for n in z]
+    scores = {}
+    for k, (coefs, b) in enumerate(zip(model.coefficients, model.intercepts)):
         s = F.lit(float(b))
-        for cj, zj in zip(coefs, z):
+        for cj, zj in zip(coefs, zc):
             s = s + F.lit(float(cj)) * zj
-        scores.append(s)
-    if len(scores) == 1:
-        return {model.classes[0]: F.lit(1.0)}
-    top = F.greatest(*scores)
-    exps = [F.exp(s - top) for s in scores]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return {c: e / total for c, e in zip(model.classes, exps)}
+        scores[f"__{tag}_s{k}"] = s
+    df = df.withColumns(scores)
+    sc = [F.col(n) for n in scores]
+    top = F.greatest(*sc) if len(sc) > 1 else sc[0]
+    df = df.withColumn(f"__{tag}_m", top)
+    exps = {f"__{tag}_e{k}": F.exp(c - F.col(f"__{tag}_m")) for k, c in enumerate(sc)}
+    df = df.withColumns(exps)
+    total = None
+    for n in exps:
+        total = F.col(n) if total is None else total + F.col(n)
+    df = df.withColumn(f"__{tag}_t", total)
+    probs = {f"__{tag}_p{k}": F.col(n) / F.col(f"__{tag}_t") for k, n in enumerate(exps)}
+    df = df.withColumns(probs)
+    scratch = [*z, *scores, f"__{tag}_m", *exps, f"__{tag}_t"]
+    return df.drop(*scratch), {c: f"__{tag}_p{k}" for k, c in enumerate(model.classes)}
 
 
 def score(df: DataFrame, model: OutcomeModel, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``pred_proba_<class>`` for A, D, H and ``pred_FTR`` (most probable,
     earliest class on a tie). A class the model lacks gets probability 0."""
     require_features(df, model)
-    probs = class_probabilities(model)
-    cols = {f"pred_proba_{c}": probs.get(c, F.lit(0.0)) for c in C.RESULT_CLASSES}
     base = df if keep is None else df.select(*keep, *[f for f in model.features if f not in keep])
-    # Probabilities first, then the label from the computed columns, so the
-    # softmax is evaluated once per row.
-    with_p = base.withColumns(cols)
+    staged, names = _staged_probabilities(base, model, "m")
+    cols = {f"pred_proba_{c}": F.col(names[c]) if c in names else F.lit(0.0)
+            for c in C.RESULT_CLASSES}
+    with_p = staged.withColumns(cols).drop(*names.values())
     label = C.top_label({c: F.col(f"pred_proba_{c}") for c in model.classes}, model.classes)
     out = with_p.withColumn("pred_FTR", label)
     return out if keep is None else out.select(*keep, "pred_FTR", *cols)
@@ -128,14 +140,16 @@ def score_many(df: DataFrame, models: Sequence[OutcomeModel], keep: Sequence[str
     """Score every row with every model in one pass: one output row per (row,
     model) with ``model_id``. The fan-out is the number of saved models, a
     small fixed catalog, and the input is scanned once."""
+    staged = df
     structs = []
-    for m in models:
+    for i, m in enumerate(models):
         require_features(df, m)
-        probs = class_probabilities(m)
+        staged, names = _staged_probabilities(staged, m, f"k{i}")
         structs.append(F.struct(
             F.lit(m.model_id).cast("long").alias("model_id"),
-            *[probs.get(c, F.lit(0.0)).alias(f"pred_proba_{c}") for c in C.RESULT_CLASSES]))
-    exploded = df.select(*keep, F.inline(F.array(*structs)))
+            *[(F.col(names[c]) if c in names else F.lit(0.0)).alias(f"pred_proba_{c}")
+              for c in C.RESULT_CLASSES]))
+    exploded = staged.select(*keep, F.inline(F.array(*structs)))
     label = C.top_label({c: F.col(f"pred_proba_{c}") for c in C.RESULT_CLASSES})
     return exploded.withColumn("pred_FTR", label)
 

@@ -28,6 +28,16 @@ ALL_FEATURES = (*FORM_FEATURES, *ODDS_COLUMNS)
 PROBS = tuple(f"pred_proba_{c}" for c in RESULT_CLASSES)
 
 
+def materialized_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league history written once to the shared checkpoint folder.
+
+    Model jobs read the history several times (the hold-out season, then one
+    pass per metric family); a reliable checkpoint computes it once and
+    survives the loss of an executor.
+    """
+    return league_history_frame(spark, data_dir).checkpoint()
+
+
 def _model(spark: SparkSession, data_dir: str, model_id: int) -> S.OutcomeModel:
     return S.load_model(read_table(spark, data_dir, "models"), model_id)
 
@@ -38,7 +48,7 @@ def holdout(history: DataFrame) -> DataFrame:
 
 
 def scored_holdout(spark: SparkSession, data_dir: str, model: S.OutcomeModel) -> DataFrame:
-    test = holdout(league_history_frame(spark, data_dir))
+    test = holdout(materialized_history(spark, data_dir))
     # The result is set aside under a neutral name so it never reaches the model.
     truth_aside = test.withColumnRenamed("FTR", "__truth")
     scored = S.score(S.drop_labels(truth_aside), model)
@@ -91,7 +101,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, model_id: int = ODDS_MODE
     to ``<out>/metrics`` and the per-row test predictions as headered CSV to
     ``<out>/test_predictions``; returns the metrics row."""
     model = _model(spark, data_dir, model_id)
-    scored = scored_holdout(spark, data_dir, model).checkpoint()
+    scored = scored_holdout(spark, data_dir, model)
     base = sinks.output_dir(spark, "evaluation", out_dir)
     sinks.write_json(metrics_document(scored, model_id), f"{base}/metrics")
     sinks.write_csv(test_predictions(scored), f"{base}/test_predictions")
@@ -102,7 +112,7 @@ def write_metrics_document(spark: SparkSession, data_dir: str, model_id: int = O
                            out_dir: str | None = None) -> DataFrame:
     """The evaluation document of one saved model, written as JSON."""
     model = _model(spark, data_dir, model_id)
-    scored = scored_holdout(spark, data_dir, model).checkpoint()
+    scored = scored_holdout(spark, data_dir, model)
     doc = metrics_document(scored, model_id)
     path = sinks.output_dir(spark, "metrics_document", out_dir)
     sinks.write_json(doc, path)
@@ -131,7 +141,7 @@ def evaluate_model_by_league(spark: SparkSession, data_dir: str,
 def evaluate_model_by_season(spark: SparkSession, data_dir: str,
                              model_id: int = ODDS_MODEL_ID) -> DataFrame:
     model = _model(spark, data_dir, model_id)
-    history = league_history_frame(spark, data_dir).withColumnRenamed("FTR", M.TRUE)
+    history = materialized_history(spark, data_dir).withColumnRenamed("FTR", M.TRUE)
     head = M.headline(S.score(history, model), ["season"], with_curves=False)
     return head.select(F.lit(model_id).cast("long").alias("model_id"), "season",
                        F.col("n_scored").alias("n"), "accuracy", "f1_macro", "log_loss")
@@ -142,7 +152,7 @@ def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     scored by all models in one pass and the metrics grouped by model."""
     models_df = read_table(spark, data_dir, "models")
     models = S.load_all_models(models_df)
-    test = holdout(league_history_frame(spark, data_dir)).withColumnRenamed("FTR", M.TRUE)
+    test = holdout(materialized_history(spark, data_dir)).withColumnRenamed("FTR", M.TRUE)
     feats = sorted({f for m in models for f in m.features})
     scored = S.score_many(test, models, keep=[M.TRUE, "Div", *feats])
     head = M.headline(scored, ["model_id"])
@@ -196,7 +206,7 @@ def split_stratified(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = league_history_frame(spark, data_dir)
+    history = materialized_history(spark, data_dir)
     return history.where(~SP.is_test_by_season(history))
 
 
