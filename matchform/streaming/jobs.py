@@ -89,10 +89,11 @@ def stream_league_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     revisions = EpochLog(spark, f"{base}/revisions", hist_schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(refresher.records, epoch):
+        if _epoch_done(refresher.history, epoch):
             return
         lines = I.typed_records(I.accepted_lines(batch, files))
-        revised = refresher.apply(lines, log=_epoch_row(spark, epoch))
+        revised = refresher.apply(lines, log=_epoch_row(spark, epoch),
+                                  records_done=_epoch_done(refresher.records, epoch))
         revisions.write(epoch, revised)
 
     stream = read_stream(spark, table_path(data_dir, "season_rows"), max_files_per_trigger)
@@ -168,8 +169,12 @@ def scores_from_statistics(base: DataFrame, labels: DataFrame, scores: DataFrame
 
 def stream_forecast_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-source forecast quality over a stream of forecasts. The
-    stored state is the sufficient statistics, not the forecasts."""
+    """Running per-source forecast quality over a stream of forecasts.
+
+    The stored state is the sufficient statistics, plus the ids of forecasts
+    already counted so that a replayed forecast counts once. Every store logs
+    the batch it applied; the id store commits last and guards the batch.
+    """
     base_dir = sinks.output_dir(spark, "stream_scores", out_dir)
     stores = {
         "base": (BucketedStore(spark, f"{base_dir}/base", _BASE_SCHEMA, "source"), ["source"]),
@@ -178,24 +183,32 @@ def stream_forecast_scores(spark: SparkSession, data_dir: str, out_dir: str | No
         "scores": (BucketedStore(spark, f"{base_dir}/scores", _SCORE_SCHEMA, "source"),
                    ["source", "class", "score"]),
     }
-    guard = stores["scores"][0]
+    seen = BucketedStore(spark, f"{base_dir}/seen", T.StructType(
+        [T.StructField("forecast_id", T.LongType())]), "forecast_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(guard, epoch):
+        if _epoch_done(seen, epoch):
             return
+        ids = batch.select("forecast_id").distinct()
+        touched_ids = seen.touched_buckets(ids)
+        known = seen.read_buckets(touched_ids)
+        fresh = batch.dropDuplicates(["forecast_id"]).join(known, "forecast_id", "left_anti") \
+            .checkpoint()
         stats = dict(zip(("base", "labels", "scores"),
-                         forecast_statistics(M.scored_forecasts(batch))))
+                         forecast_statistics(M.scored_forecasts(fresh))))
         for name in ("base", "labels", "scores"):
             store, keys = stores[name]
+            if _epoch_done(store, epoch):
+                continue
             part = stats[name].checkpoint()
             touched = store.touched_buckets(part.select("source"))
             summed = store.read_buckets(touched).unionByName(part).groupBy(*keys).agg(
                 *[F.sum(c).alias(c) for c in store.schema.fieldNames() if c not in keys])
-            # The guard store commits last, so a batch counts once all three hold it.
-            store.commit(summed, touched, log=_epoch_row(spark, epoch) if store is guard else None)
+            store.commit(summed, touched, log=_epoch_row(spark, epoch))
+        seen.commit(known.unionByName(fresh.select("forecast_id")), touched_ids,
+                    log=_epoch_row(spark, epoch))
 
-    stream = read_stream(spark, table_path(data_dir, "match_forecasts"),
-                         max_files_per_trigger)
+    stream = read_stream(spark, table_path(data_dir, "match_forecasts"), max_files_per_trigger)
     run_available(stream, handle, f"{base_dir}/checkpoint")
     return scores_from_statistics(*(stores[n][0].read() for n in ("base", "labels", "scores")))
 
