@@ -133,8 +133,11 @@ TRAIN_CTE = MATCHES_CTE + r""", train AS (
   FROM longf GROUP BY feature
 )"""
 
-IMPUTE_FEATURE_MEDIANS_SQL = "WITH " + TRAIN_CTE + r"""
-SELECT feature, CAST(median AS DOUBLE) AS median, n_null FROM meds"""
+IMPUTE_FEATURE_MEDIANS_SQL = "WITH " + TRAIN_CTE + r""", names AS (
+  SELECT unnest(""" + _NAMES + r""") AS feature
+)
+SELECT n.feature, CAST(m.median AS DOUBLE) AS median, coalesce(m.n_null, 0) AS n_null
+FROM names n LEFT JOIN meds m USING (feature)"""
 
 STANDARDIZE_FEATURES_SQL = "WITH " + TRAIN_CTE + r"""
 SELECT l.feature, m.median, avg(coalesce(l.x, m.median)) AS mean,
