@@ -151,7 +151,12 @@ def league_history(records: DataFrame, k: int = DEFAULT_K,
                    default_rest: int = DEFAULT_REST) -> DataFrame:
     """One row per played, conflict-free match with label, odds and both teams'
     pre-match form and rest over all leagues and seasons."""
-    matches = played_matches(history_candidates(records))
+    return history_from_matches(played_matches(history_candidates(records)), k, default_rest)
+
+
+def history_from_matches(matches: DataFrame, k: int = DEFAULT_K,
+                         default_rest: int = DEFAULT_REST) -> DataFrame:
+    """The history from agreed, conflict-free matches (one row per key)."""
     carry = ("season", "Div", "FTR", *ODDS_COLUMNS)
     apps = appearances(matches, carry=("FTR", *ODDS_COLUMNS))
     formed = with_form(apps, k, default_rest)

@@ -109,10 +109,18 @@ def build_league_history(spark: SparkSession, data_dir: str, out_dir: str | None
     if strict:
         I.raise_on_rejected(files)
     base = sinks.output_dir(spark, "league_history", out_dir)
-    recs = I.history_input(rows, files)
-    cands = H.history_candidates(recs)
-    sinks.write_table(H.quarantined_records(cands), f"{base}/quarantine")
-    history = sinks.write_table(H.league_history(recs), f"{base}/history", partition_by=["season"])
+    cands = H.history_candidates(I.history_input(rows, files))
+    # Match keys are resolved once (copies folded, conflicts flagged) and
+    # feed both the quarantine and the history.
+    keys = H.resolve_match_keys(cands).checkpoint()
+    conflicting = keys.where(F.col("conflict")).select(*H.MATCH_KEY)
+    quarantine = cands.dropDuplicates(["file_name", "line_no"]) \
+        .join(conflicting, list(H.MATCH_KEY), "left_semi") \
+        .select("file_name", "line_no", *H.MATCH_KEY, "FTHG", "FTAG", "FTR")
+    sinks.write_table(quarantine, f"{base}/quarantine")
+    matches = keys.where(~F.col("conflict")).drop("conflict")
+    history = sinks.write_table(H.history_from_matches(matches), f"{base}/history",
+                                partition_by=["season"])
     sinks.write_table(H.history_summary(history), f"{base}/summary")
     return history.select(*H.HISTORY_COLUMNS)
 
