@@ -208,3 +208,48 @@ SELECT file_name, line_no, date, home_team, away_team, pred_FTR, pred_proba_A, p
   list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[1]
     - list_sort([pred_proba_A, pred_proba_D, pred_proba_H], 'DESC')[2] AS pred_margin
 FROM labelled"""
+
+_SCORED_HOLDOUT = "WITH " + HOLDOUT_CTE + scoring_ctes("holdout", 1) + r""", scored AS (
+  SELECT *, FTR AS true_FTR FROM labelled
+)"""
+
+MODEL_CLASSIFICATION_REPORT_SQL = _SCORED_HOLDOUT + r""", labels AS (
+  SELECT true_FTR AS label FROM scored UNION SELECT pred_FTR FROM scored
+), pr AS (
+  SELECT label, CASE WHEN p = 0 THEN 0.0 ELSE c / p END AS precision,
+         CASE WHEN t = 0 THEN 0.0 ELSE c / t END AS recall, t AS support
+  FROM (SELECT l.label,
+          (SELECT count(*) FROM scored WHERE true_FTR = l.label AND pred_FTR = l.label) AS c,
+          (SELECT count(*) FROM scored WHERE pred_FTR = l.label) AS p,
+          (SELECT count(*) FROM scored WHERE true_FTR = l.label) AS t
+        FROM labels l)
+), per_label AS (
+  SELECT label, precision, recall,
+    CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1, support
+  FROM pr
+)
+SELECT CAST(1 AS BIGINT) AS model_id, label, precision, recall, f1, support FROM per_label
+UNION ALL
+SELECT 1, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM per_label
+UNION ALL
+SELECT 1, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM per_label"""
+
+EVALUATE_MODEL_BY_LEAGUE_SQL = _SCORED_HOLDOUT + r""", labels AS (
+  SELECT Div, true_FTR AS label FROM scored UNION SELECT Div, pred_FTR FROM scored
+), pr AS (
+  SELECT Div, label, CASE WHEN p = 0 THEN 0.0 ELSE c / p END AS pr, CASE WHEN t = 0 THEN 0.0 ELSE c / t END AS rc
+  FROM (SELECT l.Div, l.label,
+          (SELECT count(*) FROM scored s WHERE s.Div IS NOT DISTINCT FROM l.Div AND true_FTR = l.label AND pred_FTR = l.label) AS c,
+          (SELECT count(*) FROM scored s WHERE s.Div IS NOT DISTINCT FROM l.Div AND pred_FTR = l.label) AS p,
+          (SELECT count(*) FROM scored s WHERE s.Div IS NOT DISTINCT FROM l.Div AND true_FTR = l.label) AS t
+        FROM labels l)
+), f1 AS (
+  SELECT Div, avg(CASE WHEN pr + rc = 0 THEN 0.0 ELSE 2 * pr * rc / (pr + rc) END) AS f1_macro FROM pr GROUP BY Div
+)
+SELECT CAST(1 AS BIGINT) AS model_id, s.Div, count(*) AS n_test,
+  avg(CASE WHEN pred_FTR = true_FTR THEN 1.0 ELSE 0.0 END) AS accuracy, max(f.f1_macro) AS f1_macro,
+  avg(-ln(least(greatest(CASE true_FTR WHEN 'A' THEN pred_proba_A WHEN 'D' THEN pred_proba_D
+                                      ELSE pred_proba_H END, pow(2, -52)), 1 - pow(2, -52)))) AS log_loss
+FROM scored s JOIN f1 f ON s.Div IS NOT DISTINCT FROM f.Div
+GROUP BY s.Div"""
