@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import chat, exact_dedup, mixing, pii, quality, secrets
+from matchform.llm import chat, exact_dedup, mixing, pii, quality, secrets, simhash
 from matchform.llm.text import span_digest, span_list
 from matchform.sources.tables import fresh_output_dir, table_path
 
@@ -77,3 +77,8 @@ def formatted_chat_digests(rows: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
                        F.length("trained").cast("long").alias("loss_chars"),
                        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return simhash.find_near_duplicates(read_documents(spark, data_dir))
