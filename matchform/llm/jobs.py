@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import chat, exact_dedup, mixing, pii, quality, secrets, simhash
+from matchform.llm import chat, decontaminate, exact_dedup, mixing, pii, quality, secrets, simhash
 from matchform.llm.text import span_digest, span_list
 from matchform.sources.tables import fresh_output_dir, table_path
 
@@ -82,3 +82,10 @@ def formatted_chat_digests(rows: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return simhash.find_near_duplicates(read_documents(spark, data_dir))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each of the two. Clean documents have no row."""
+    found = decontaminate.find_benchmark_items(read_documents(spark, data_dir).select("doc_id", "text"),
+                                               spark.read.parquet(table_path(data_dir, "benchmark")))
+    return found.select("doc_id", F.inline("benchmark_items"))
