@@ -54,15 +54,16 @@ def build_index(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: s
 
     filled = {r["slot"]: r["count"] for r in entries.groupBy(slot(F.col("key"), max_depth).alias("slot")).count().collect()}
     buckets = split_buckets((filled.get(i, 0) for i in range(1 << max_depth)), capacity)
-    # The directory has at most 2 ** max_depth rows, so sending it to every task is safe at any scale.
-    directory = spark.createDataFrame([(first, b) for b, (at, width) in enumerate(sorted(buckets))
-                                       for first in range(at, at + width)] if len(buckets) > 1 else [(0, 0)],
-                                      "slot int, bucket int")
-    depth = max_depth if len(buckets) > 1 else 0
-    owned = (entries.withColumn("slot", slot(F.col("key"), depth)).join(F.broadcast(directory), "slot")
-             .repartition(len(buckets), "bucket"))
+    if len(buckets) > 1:
+        # The directory has at most 2 ** max_depth rows, so sending it to every task is safe at any scale.
+        directory = spark.createDataFrame([(i, b) for b, (first, width) in enumerate(buckets)
+                                           for i in range(first, first + width)], "slot int, bucket int")
+        owned = entries.withColumn("slot", slot(F.col("key"), max_depth)).join(F.broadcast(directory), "slot").drop("slot")
+    else:
+        owned = entries.withColumn("bucket", F.lit(0))
+    owned = owned.repartition(len(buckets), "bucket")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
-    owned.withColumn("chain", chain).drop("slot").write.partitionBy("bucket").parquet(f"{index_dir}/buckets")
+    owned.withColumn("chain", chain).write.partitionBy("bucket").parquet(f"{index_dir}/buckets")
 
 
 def look_up(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -56,7 +56,7 @@ def _byte(value: Column, position: int) -> Column:
 
 
 def linked_fingerprints(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Pairs (a, b), a < b, of the distinct values ``code`` that differ in at most ``distance`` bits.
+    """Pairs (a, b) of the ids ``least`` of distinct values ``code`` that differ in at most ``distance`` bits.
 
     Every code is posted under three of its bytes at a time, for all ``TRIPLES`` of positions. Codes that meet
     are counted: both must share 8 - ``distance`` bytes, the least that the distance allows, before their bits
@@ -67,12 +67,12 @@ def linked_fingerprints(codes: DataFrame, distance: int = DISTANCE) -> DataFrame
     keys = F.array(*[F.lit(n << 24).bitwiseOR(sum(
         (F.shiftleft(_byte(F.col("code"), p), 8 * i) for i, p in enumerate(t)), F.lit(0)).cast("long"))
         for n, t in enumerate(TRIPLES)])
-    posted = codes.select("code", F.explode(keys).alias("key"))
-    a, b = posted.select("key", F.col("code").alias("a")), posted.select("key", F.col("code").alias("b"))
-    differ = F.col("a").bitwiseXOR(F.col("b"))
+    a = codes.select("code", F.col("least").alias("a"), F.explode(keys).alias("key"))
+    b = a.toDF("other", "b", "k")
+    differ = F.col("code").bitwiseXOR(F.col("other"))
     shared = sum((F.when(_byte(differ, p) == 0, 1).otherwise(0) for p in range(8)), F.lit(0))
-    return a.join(b.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & (F.col("a") < F.col("b"))
-                  & (shared >= 8 - distance) & (F.bit_count(differ) <= distance)).select("a", "b")
+    return a.join(b, (F.col("key") == F.col("k")) & (F.col("code") < F.col("other")) & (shared >= 8 - distance)
+                  & (F.bit_count(differ) <= distance)).select("a", "b")
 
 
 def find_near_duplicates(docs: DataFrame, width: int = SHINGLE, distance: int = DISTANCE, doc_id: str = "doc_id",
@@ -83,15 +83,13 @@ def find_near_duplicates(docs: DataFrame, width: int = SHINGLE, distance: int =
     id reachable over links, the document's own included. Copies share a fingerprint and are linked through
     it, so a group of copies costs the search no more than one document. Null and empty texts have fingerprint
     0 and are linked like any other. Repeated rows are returned as often as they come; other columns are
-    ignored; an empty table gives an empty result.
+    ignored; an empty table gives an empty result. Rows that share an id count as one document, which links them.
     """
     # Fingerprints are computed once and kept in the shared checkpoint folder.
     printed = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), width).alias("code")).checkpoint()
     codes = printed.groupBy("code").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(linked_fingerprints(codes.select("code"), distance))
-    joined = codes.join(groups, F.col("code") == F.col("node"), "left").select(
-        "code", "least", F.coalesce("component", "code").alias("component"))
-    smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = joined.join(smallest, "component").select(F.col("code").alias("c"), "component_id")
+    groups = connected_components(linked_fingerprints(codes, distance))
+    named = codes.join(groups, F.col("least") == F.col("node"), "left").select(
+        F.col("code").alias("c"), F.coalesce("component", "least").alias("component_id"))
     return printed.join(named, F.col("code") == F.col("c")).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
