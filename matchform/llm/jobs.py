@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import chat, decontaminate, exact_dedup, hmm, mixing, pii, quality, secrets, simhash
+from matchform.llm import chat, decontaminate, exact_dedup, hmm, mixing, passages, pii, quality, secrets, simhash
 from matchform.llm.text import span_digest, span_list
 from matchform.sources.tables import fresh_output_dir, table_path
 
@@ -95,3 +95,8 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a language model that learned from six sevenths of them."""
     scored = hmm.score_texts(read_documents(spark, data_dir), ~held_out("doc_id", 7))
     return scored.select("doc_id", held_out("doc_id", 7).alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that documents share with an earlier one."""
+    return passages.find_repeated_passages(read_documents(spark, data_dir))
