@@ -75,7 +75,9 @@ def look_up(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str =
     content = lower_ascii(whole_text(text))
     probes = docs.select(F.col(doc_id).alias("doc_id"), F.sha2(content, 256).alias("text_sha256"),
                          F.xxhash64(content).alias("key"))
-    index = docs.sparkSession.read.parquet(f"{index_dir}/buckets").drop("bucket", "chain")
+    # The index of an empty table has no file to take the columns from.
+    schema = f"key long, text_sha256 string, keep_id {docs.schema[doc_id].dataType.simpleString()}, group_size long"
+    index = docs.sparkSession.read.schema(schema).parquet(f"{index_dir}/buckets").drop("bucket")
     return probes.join(index, ["key", "text_sha256"])
 
 

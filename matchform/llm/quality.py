@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform.llm.tokens import document_sums, slices, split_words
 
@@ -46,7 +47,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate(parts)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     values = statistics(texts)
     n, d = values.shape
