@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
 from matchform.functions.columns import RESULT_CLASSES
+from matchform.operators import metrics as M
 
 FORECAST_KEY = ("source", "Div", "date", "home_team", "away_team")
 LATEST_COLUMNS = (*FORECAST_KEY, "forecast_id", "pred_FTR", "pred_proba_A", "pred_proba_D",
@@ -40,3 +41,42 @@ def confidence_margin(forecasts: DataFrame) -> DataFrame:
         F.when(~any_null, C.confidence(plist)).alias("confidence"),
         C.margin(plist).alias("margin"),
     )
+
+
+BOOKMAKERS = ("QB", "ZT", "MV", "LX", "RK", "NW", "Avg")
+
+
+def bookmaker_scores(season_lines: DataFrame) -> DataFrame:
+    """How well each bookmaker's odds alone forecast the results of raw season lines.
+
+    A match counts for a bookmaker that offers all three odds. Its probabilities are the inverse odds, scaled
+    to sum to one; the margin is what their sum exceeds one by. The forecast is the result with the lowest
+    odds, the first of A, D, H on a tie.
+    """
+    results = ("A", "D", "H")
+    lines = season_lines.select("file_name", "line_no", "Date", "HomeTeam", "AwayTeam", "FTR",
+                                *[b + r for b in BOOKMAKERS for r in results]).distinct()
+    played = lines.select(
+        C.trimmed_or_null("FTR").alias("result"), C.parse_match_date("Date").alias("date"),
+        C.present_or_null("HomeTeam").alias("home"), C.present_or_null("AwayTeam").alias("away"),
+        F.explode(F.array(*[F.struct(F.lit(b).alias("bookmaker"), *[C.parse_decimal(b + r).alias(r) for r in results])
+                            for b in BOOKMAKERS])).alias("odds"))
+    played = played.where(F.col("result").isin(*results) & F.col("date").isNotNull() & F.col("home").isNotNull()
+                          & F.col("away").isNotNull()).select("result", "odds.*").where("A > 0 and D > 0 and H > 0")
+    total = sum((1 / F.col(r) for r in results), F.lit(0.0))
+    given = F.when(F.col("result") == "A", F.col("A")).when(F.col("result") == "D", F.col("D")).otherwise(F.col("H"))
+    label = F.when((F.col("A") <= F.col("D")) & (F.col("A") <= F.col("H")), "A").when(F.col("D") <= F.col("H"), "D").otherwise("H")
+    p = F.least(F.greatest(1 / given / total, F.lit(M.EPS)), F.lit(1 - M.EPS))
+    return played.groupBy("bookmaker").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg((label == F.col("result")).cast("double")).alias("accuracy"),
+        F.avg(-F.log(p)).alias("log_loss"), F.avg(total - 1).alias("mean_margin"))
+
+
+def settle_forecasts(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every forecast with the result that the history reports for its match, null if it reports none."""
+    key = ("Div", "date", "home_team", "away_team")
+    results = matches.select(*[F.col(k).alias(f"__{k}") for k in key], F.col("FTR").alias("result"))
+    same = [F.col(k) == F.col(f"__{k}") for k in key]
+    return forecasts.join(results, same, "left").select(
+        "forecast_id", "source", "pred_FTR", "result", (F.col("pred_FTR") == F.col("result")).alias("is_correct"),
+        F.coalesce(F.col("true_FTR") != F.col("result"), F.lit(False)).alias("disputed"))

@@ -81,7 +81,7 @@ def raise_on_rejected(season_files: DataFrame, required=REQUIRED_COLUMNS) -> Non
 
     Only the rejected files (normally none) reach the driver.
     """
-    bad = rejected_files(season_files, required).limit(1000).collect()
+    bad = rejected_files(season_files, required).collect()
     if bad:
         detail = "; ".join(f"{r.file_name}: {', '.join(r.missing_required)}" for r in bad)
         raise ValueError(f"season files lack required columns: {detail}")
@@ -116,7 +116,7 @@ def distinct_lines(season_rows: DataFrame) -> DataFrame:
     """One row per (file_name, line_no). Rows sharing that pair are exact copies,
     so any one may stand for the rest; the hash aggregate behind this combines
     copies map-side, so a heavily copied file never lands on one reducer whole."""
-    return season_rows.select(*RAW_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    return season_rows.select(*RAW_COLUMNS).distinct()
 
 
 def accepted_lines(season_rows: DataFrame, season_files: DataFrame | None,

@@ -220,7 +220,7 @@ def areas_from_score_counts(per_score: DataFrame, keys: Sequence[str],
     per_class = per_class.select(
         *keys, "class",
         F.when((F.col("P") > 0) & (F.col("N") > 0),
-               F.col("roc_sum") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+               F.col("roc_sum") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("ap_sum")).alias("average_precision"),
     )
     k = len(classes)

@@ -39,6 +39,15 @@ def _bucket_offsets(df: DataFrame, partition_cols: Sequence[str], bucket_cols: S
     plus the partition's grand totals."""
     sums = df.groupBy(*partition_cols, *bucket_cols).agg(
         *[F.sum(v).alias(f"__bsum_{k}") for k, v in values.items()])
+    if len(bucket_cols) > 1:
+        # The first bucket column is ordered as a whole, the others inside each of its values.
+        first = [*partition_cols, bucket_cols[0]]
+        outer = _bucket_offsets(sums, partition_cols, bucket_cols[:1], {k: F.col(f"__bsum_{k}") for k in values})
+        inner = Window.partitionBy(*first).orderBy(*bucket_cols[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = {f"__in_{k}": F.sum(f"__bsum_{k}").over(inner) - F.col(f"__bsum_{k}") for k in values}
+        joined = _null_safe_join(sums.withColumns(before), outer, first)
+        return joined.select(*partition_cols, *bucket_cols, *[
+            c for k in values for c in ((F.col(f"__off_{k}") + F.col(f"__in_{k}")).alias(f"__off_{k}"), F.col(f"__tot_{k}"))])
     w = Window.partitionBy(*partition_cols).orderBy(*bucket_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*partition_cols)

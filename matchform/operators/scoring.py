@@ -9,7 +9,7 @@ generated code; the parameters travel with the plan, not as a broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,12 +63,16 @@ def load_model(models: DataFrame, model_id: int) -> OutcomeModel:
     return OutcomeModel.from_row(rows[0])
 
 
-def load_all_models(models: DataFrame, limit: int = 1000) -> list[OutcomeModel]:
-    """All saved models. The table is a small catalog; refuse it if it is not."""
-    rows = models.orderBy("model_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} saved models; score them in groups")
-    return [OutcomeModel.from_row(r) for r in rows]
+def model_groups(models: DataFrame, size: int = 20) -> Iterator[list[OutcomeModel]]:
+    """All saved models in groups small enough to score in one pass."""
+    group = []
+    for row in models.orderBy("model_id").toLocalIterator():
+        group.append(OutcomeModel.from_row(row))
+        if len(group) == size:
+            yield group
+            group = []
+    if group:
+        yield group
 
 
 def require_features(df: DataFrame, model: OutcomeModel) -> None:

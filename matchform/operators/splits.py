@@ -59,10 +59,10 @@ def stratified_quotas(history: DataFrame, label: str = "FTR", test_share: float
     counts = counts.withColumn("n", n)
     # Exact integer arithmetic: t = ceil(share * n) and quota = t * n_c / n.
     share_num, share_den = _as_fraction(test_share)
-    counts = counts.withColumn("t", F.floor((F.col("n") * share_num + share_den - 1) / share_den)
-                               .cast("long"))
-    counts = counts.withColumn("base", F.floor(F.col("t") * F.col("n_c") / F.col("n")).cast("long"))
-    counts = counts.withColumn("rem", (F.col("t") * F.col("n_c")) % F.col("n"))
+    counts = counts.selectExpr(
+        "*", f"(cast(n as decimal(19,0)) * {share_num} + {share_den - 1}) div {share_den} as t")
+    product = "cast(t as decimal(19,0)) * cast(n_c as decimal(19,0))"
+    counts = counts.selectExpr("*", f"{product} div n as base", f"{product} % n as rem")
     order_idx = F.coalesce(F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)),
                            F.lit(len(classes) + 1))
     w_rank = Window.partitionBy().orderBy(F.col("rem").desc(), F.col("n_c").desc(), order_idx,

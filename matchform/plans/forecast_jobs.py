@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import forecasts as FC
+from matchform.operators import ingest as I
 from matchform.operators import metrics as M
+from matchform.plans.history_jobs import history_matches
 from matchform.sources.tables import read_table
 
 KEYS = ["source"]
@@ -63,3 +65,14 @@ def latest_forecast_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_confidence_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.confidence_margin(read_table(spark, data_dir, "match_forecasts"))
+
+
+def bookmaker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline that an odds-based model has to beat: each bookmaker's odds, scored as forecasts."""
+    rows = I.accepted_lines(read_table(spark, data_dir, "season_rows"), read_table(spark, data_dir, "season_files"))
+    return FC.bookmaker_scores(rows)
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts against the results that the season files report."""
+    return FC.settle_forecasts(read_table(spark, data_dir, "match_forecasts"), history_matches(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import history as H
 from matchform.operators import ingest as I
-from matchform.operators import ranking
+from matchform.operators import ranking, raw_files
 from matchform.sources import sinks
 from matchform.sources.tables import read_table
 
@@ -45,15 +45,33 @@ def ingest_season_files(spark: SparkSession, data_dir: str, out_dir: str | None
                         strict: bool = False) -> DataFrame:
     """Typed match records, written partitioned by season.
 
-    Files whose header lacks a required column are left out; with ``strict``
-    the job fails instead, naming them.
+    Files whose header lacks a required column are left out and written, with
+    the missing names, to ``<out>/rejected_files``; with ``strict`` the job
+    fails instead, naming them.
     """
     files = _files(spark, data_dir)
     if strict:
         I.raise_on_rejected(files)
     recs = I.ingest_season_files(_rows(spark, data_dir), files)
-    path = sinks.output_dir(spark, "season_records", out_dir)
-    return sinks.write_table(recs, path, partition_by=["season"])
+    base = sinks.output_dir(spark, "season_records", out_dir)
+    sinks.write_table(I.rejected_files(files), f"{base}/rejected_files")
+    return sinks.write_table(recs, f"{base}/records", partition_by=["season"])
+
+
+def load_raw_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed match records of season files that are stored as whole texts.
+
+    Columns are found by name. Files that lack a required one are written, with
+    the missing names, to ``<out>/rejected_files``; the others still load.
+    """
+    files = raw_files.parsed_files(read_table(spark, data_dir, "raw_season_files"))
+    sinks.write_table(raw_files.rejected(files), f"{sinks.output_dir(spark, 'raw_records', out_dir)}/rejected_files")
+    return I.typed_records(raw_files.season_lines(files)).select(*[c for c in I.RECORD_COLUMNS if c != "line_no"])
+
+
+def rejected_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season files that cannot enter the history, with the columns they lack."""
+    return raw_files.rejected(raw_files.parsed_files(read_table(spark, data_dir, "raw_season_files")))
 
 
 def validate_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +118,8 @@ def build_league_history(spark: SparkSession, data_dir: str, out_dir: str | None
                          strict: bool = False) -> DataFrame:
     """Build the league history and write it partitioned by season.
 
-    Files lacking required columns are left out (or, with ``strict``, fail the
-    job by name); records of conflicting match keys are written to
+    Files lacking required columns are left out and named in
+    ``<out>/rejected_files`` (or, with ``strict``, fail the job by name); records of conflicting match keys are written to
     ``<out>/quarantine``; the row and season counts go to ``<out>/summary``.
     Returns the written history.
     """
@@ -109,6 +127,7 @@ def build_league_history(spark: SparkSession, data_dir: str, out_dir: str | None
     if strict:
         I.raise_on_rejected(files)
     base = sinks.output_dir(spark, "league_history", out_dir)
+    sinks.write_table(I.rejected_files(files), f"{base}/rejected_files")
     cands = H.history_candidates(I.history_input(rows, files))
     # Match keys are resolved once (copies folded, conflicts flagged) and
     # feed both the quarantine and the history.

@@ -48,11 +48,13 @@ def holdout(history: DataFrame) -> DataFrame:
 
 
 def scored_holdout(spark: SparkSession, data_dir: str, model: S.OutcomeModel) -> DataFrame:
-    test = holdout(materialized_history(spark, data_dir))
+    """Hold-out rows with truth, label and probabilities. Only these rows are
+    kept, in the shared checkpoint folder, for all the metrics that read them."""
+    test = holdout(league_history_frame(spark, data_dir))
     # The result is set aside under a neutral name so it never reaches the model.
     truth_aside = test.withColumnRenamed("FTR", "__truth")
     scored = S.score(S.drop_labels(truth_aside), model)
-    return scored.withColumnRenamed("__truth", M.TRUE)
+    return scored.withColumnRenamed("__truth", M.TRUE).checkpoint()
 
 
 def _metrics_row(scored: DataFrame, model_id: int) -> DataFrame:
@@ -149,13 +151,18 @@ def evaluate_model_by_season(spark: SparkSession, data_dir: str,
 
 def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model on the same hold-out rows, side by side: the rows are
-    scored by all models in one pass and the metrics grouped by model."""
+    scored by a group of models in one pass and the metrics grouped by model.
+    Each group's few result rows are written before the next one starts."""
     models_df = read_table(spark, data_dir, "models")
-    models = S.load_all_models(models_df)
-    test = holdout(materialized_history(spark, data_dir)).withColumnRenamed("FTR", M.TRUE)
-    feats = sorted({f for m in models for f in m.features})
-    scored = S.score_many(test, models, keep=[M.TRUE, "Div", *feats])
-    head = M.headline(scored, ["model_id"])
+    test = holdout(league_history_frame(spark, data_dir)).withColumnRenamed("FTR", M.TRUE).checkpoint()
+    head = None
+    for models in S.model_groups(models_df):
+        feats = sorted({f for m in models for f in m.features})
+        scored = S.score_many(test, models, keep=[M.TRUE, "Div", *feats])
+        part = M.headline(scored, ["model_id"]).checkpoint()
+        head = part if head is None else head.unionByName(part)
+    if head is None:
+        raise ValueError("there is no saved model to compare")
     names = models_df.select("model_id", "name")
     return head.join(names, "model_id").select(
         "model_id", "name", F.col("n_scored").alias("n_test"), "accuracy", "f1_macro",

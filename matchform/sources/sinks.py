@@ -24,9 +24,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     spark = df.sparkSession
-    back = spark.read.schema(df.schema).parquet(path) if not partition_by \
-        else spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "fixture_requests",
     "models",
     "match_forecasts",
+    "raw_season_files",
 )
 
 
@@ -25,24 +26,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Tables whose rows grow with the data; their scans are spread over the
-# cluster when they arrive in fewer splits than there are task slots.
-LARGE_TABLES = ("season_rows", "match_forecasts")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table. Column pruning and filters reach the Parquet scan.
-
-    A large table stored as one file (one split) would otherwise be parsed by
-    a single task; it is spread round-robin over the default parallelism.
-    Tables already stored as many files keep their scan partitioning.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if name in LARGE_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+    """Read one input table. Column pruning and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -75,7 +75,7 @@ def test_history_survives_a_stop_between_stores(spark, small_dir, tmp_out):
     log = spark.createDataFrame([(0,)], "epoch long")
     ref.records.commit(lines.dropDuplicates(["file_name", "line_no"]),
                        range(ref.records.n_buckets), log=log)
-    ref.apply(lines, log=log, records_done=True)
+    ref.apply(lines, log=log)
     assert _rows(ref.history.read().select(*history_jobs.league_history_frame(spark, small_dir).columns)) \
         == _rows(history_jobs.league_history_frame(spark, small_dir))
 
