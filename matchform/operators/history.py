@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
+from matchform.operators import ranking
 from matchform.operators.ingest import ODDS_COLUMNS
 
 MATCH_KEY = ("date", "home_team", "away_team")
@@ -34,6 +35,7 @@ HISTORY_COLUMNS = ("date", "season", "Div", "home_team", "away_team", "FTR", *OD
                    *FORM_FEATURES)
 DEFAULT_K = 5
 DEFAULT_REST = 7
+CHUNK = 100_000  # matches of one team that a task handles at once
 
 
 def history_candidates(records: DataFrame) -> DataFrame:
@@ -190,6 +192,33 @@ def team_form_within_league(history_matches: DataFrame, k: int = DEFAULT_K,
                          "points_last5", "gf_last5", "ga_last5", "rest_days")
 
 
+def team_form_in_chunks(matches: DataFrame, k: int = DEFAULT_K, chunk: int = CHUNK) -> DataFrame:
+    """Form of teams that play around the clock: the ``*_last5`` sums of :func:`with_form` for matches with an id
+    and a kick-off time, where one team's sequence may be too long for a task.
+
+    Matches are numbered within each team, hour by hour, and every ``chunk`` of them is summed apart. The last
+    ``k`` matches of a chunk also go to the next one, so its first matches see the same past as in one sequence.
+    """
+    if chunk < k:
+        raise ValueError(f"a chunk must hold at least {k} matches")
+
+    def side(is_home: int, team: str, gf: str, ga: str, code: str) -> Column:
+        return F.struct(F.lit(is_home).alias("is_home"), F.col(team).alias("team"), F.col(gf).alias("gf"),
+                        F.col(ga).alias("ga"), C.points_for_side("FTR", code).alias("points"))
+
+    sides = F.array(side(1, "home_team", "FTHG", "FTAG", "H"), side(0, "away_team", "FTAG", "FTHG", "A"))
+    apps = matches.where(F.col("FTR").isin(*C.RESULT_CLASSES)).select("match_id", "kickoff", F.inline(sides))
+    hour = F.unix_date(F.to_date("kickoff")) * 24 + F.hour("kickoff")
+    placed = ranking.positions(apps, ["kickoff", "match_id", F.col("is_home").desc()], [hour], ["team"])
+    own = F.expr(f"(pos - 1) div {chunk}")
+    is_tail = (F.col("pos") - 1) % chunk >= chunk - k
+    spread = placed.withColumn("chunk", F.explode(F.when(is_tail, F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy("team", "chunk").orderBy("pos").rowsBetween(-k, -1)
+    summed = spread.withColumns({f"{c}_last5": F.sum(c).over(before).cast("double") for c in ("points", "gf", "ga")})
+    return summed.where(F.col("chunk") == own).select(
+        "match_id", "is_home", "team", "kickoff", "points_last5", "gf_last5", "ga_last5")
+
+
 def match_points(history: DataFrame) -> DataFrame:
     return history.select(
         *MATCH_KEY, "FTR",

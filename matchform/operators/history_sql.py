@@ -303,3 +303,30 @@ FROM (
   FROM records r JOIN season_files f USING (file_name)
   WHERE date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL)
 WHERE rk = 1"""
+
+TEAM_FORM_CHUNKED_SQL = r"""
+WITH sides AS (
+  SELECT match_id, 1 AS is_home, home_team AS team, kickoff, FTHG AS gf, FTAG AS ga,
+    CASE FTR WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS points
+  FROM virtual_matches WHERE FTR IN ('H', 'D', 'A')
+  UNION ALL
+  SELECT match_id, 0, away_team, kickoff, FTAG, FTHG, CASE FTR WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END
+  FROM virtual_matches WHERE FTR IN ('H', 'D', 'A')
+)
+SELECT match_id, is_home, team, kickoff, CAST(sum(points) OVER past AS DOUBLE) AS points_last5,
+  CAST(sum(gf) OVER past AS DOUBLE) AS gf_last5, CAST(sum(ga) OVER past AS DOUBLE) AS ga_last5
+FROM sides
+WINDOW past AS (PARTITION BY team ORDER BY kickoff NULLS FIRST, match_id NULLS FIRST, is_home DESC
+                ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
+TEAM_NAME_VARIANTS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, Div, HomeTeam, AwayTeam FROM season_rows),
+names AS (SELECT Div, HomeTeam AS team FROM lines UNION ALL SELECT Div, AwayTeam FROM lines),
+uses AS (
+  SELECT Div, team, count(*) AS n_uses,
+    trim(regexp_replace(lower(strip_accents(team)), '[\s\p{Z}]+', ' ', 'g')) AS plain
+  FROM names WHERE lower(regexp_replace(team, '^\s+|\s+$', '', 'g')) NOT IN ('', 'na', 'n/a', 'nan', 'null')
+  GROUP BY Div, team
+)
+SELECT Div, team, n_uses, first_value(team) OVER (PARTITION BY Div, plain ORDER BY n_uses DESC, team) AS main_name
+FROM uses QUALIFY count(*) OVER (PARTITION BY Div, plain) > 1"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import history as H
 from matchform.operators import ingest as I
-from matchform.operators import ranking, raw_files
+from matchform.operators import ranking, raw_files, team_names
 from matchform.sources import sinks
 from matchform.sources.tables import read_table
 
@@ -186,6 +186,16 @@ def team_form_within_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.team_form_within_league(history_matches(spark, data_dir))
 
 
+def team_form_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form over each team's previous five simulated matches, of which one team may play very many."""
+    return H.team_form_in_chunks(read_table(spark, data_dir, "virtual_matches"))
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for renaming: spellings of a team that split its form."""
+    return team_names.team_name_variants(_rows(spark, data_dir))
+
+
 def match_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.match_points(history_matches(spark, data_dir))
 

@@ -18,6 +18,7 @@ INPUT_TABLES = (
     "models",
     "match_forecasts",
     "raw_season_files",
+    "virtual_matches",
 )
 
 
