@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -124,13 +125,19 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text: str = "text",
     passes = -(-known.count() // ITEMS)
     kind = known.schema["id"].dataType
     schema = f"array<struct<item_id:{kind.simpleString()},first_word:int,words:int,similarity:double>>"
-    docs, found = docs.drop("benchmark_items"), []
+    docs, none = docs.drop("benchmark_items"), F.array().cast(schema)
+    if passes < 2:
+        found = F.concat(none, _matcher(known.toArrow(), schema)(F.col(text))) if passes else none
+        return docs.withColumn("benchmark_items", found)
+    # Each pass stores its matches by the text's digest before the next index is built, so tasks hold one at a time.
+    digest, stored = F.sha2(F.col(text).cast("binary"), 256), []
     for k in range(passes):
         part = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).toArrow()
-        docs = docs.withColumn(f"__items{k}", _matcher(part, schema)(F.col(text)))
-        found.append(F.col(f"__items{k}"))
-    return docs.withColumn("benchmark_items", F.concat(F.array().cast(schema), *found)).drop(
-        *[f"__items{k}" for k in range(passes)])
+        matches = docs.select(digest.alias("__digest"), F.posexplode(_matcher(part, schema)(F.col(text))).alias("__at", "__item"))
+        stored.append(matches.distinct().checkpoint())
+    held = reduce(DataFrame.unionAll, stored).groupBy("__digest").agg(F.array_sort(F.collect_list("__item")).alias("benchmark_items"))
+    return (docs.withColumn("__digest", digest).join(held, "__digest", "left").drop("__digest")
+            .withColumn("benchmark_items", F.coalesce("benchmark_items", none)))
 
 
 def _matcher(items: pa.Table, schema: str):
