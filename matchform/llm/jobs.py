@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import chat, decontaminate, exact_dedup, hmm, mixing, passages, pii, quality, secrets, simhash
+from matchform.llm import (bpe, centroids, chat, decontaminate, divergence, exact_dedup, hmm, mixing, passages, pii, quality,
+                           secrets, simhash)
 from matchform.llm.text import span_digest, span_list
 from matchform.sources.tables import fresh_output_dir, table_path
 
@@ -100,3 +103,25 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 or more words that documents share with an earlier one."""
     return passages.find_repeated_passages(read_documents(spark, data_dir))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with a digest of the cluster's centroid."""
+    found = centroids.cluster_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text that they decode to."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    encoded = bpe.encode_texts(texts, vocabulary, fresh_output_dir(spark, "lexicon"))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode_ids(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source differs from the others of its language, and its most telling terms."""
+    return divergence.audit_sources(read_documents(spark, data_dir))
