@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
 
-FREQUENT, LONGEST = 20_000, 32  # words of the transducer, and their bytes at most
-SLICE = 1 << 20  # characters handled at once
+FREQUENT, LONGEST = 100_000, 32  # words of the transducer, and their bytes at most
+LONG_WORD = 200  # bytes from which a heap pays off in merging
+SLICE = 1 << 18  # characters handled at once
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"  # the split that ``split_words`` makes
 SPACE, OTHER, LETTER, NUMBER, UNSURE = 0, 1, 2, 3, 4
 MARK = 0xD800  # first of the characters that stand for special tokens; no text can hold these
@@ -47,7 +48,8 @@ class Rules:
         byte = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
         self.inner, self.last = ([ids[byte[b] + end] for b in range(256)] for end in ("", WORD_END))
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # Two neighbours (as one number) to the rule that joins them: its rank, and below that the piece it makes.
+        self.merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         tokens = {i: t for t, i in (ids | self.special).items()}
         self.tokens = [tokens.get(i) for i in range(max(tokens) + 1)]
@@ -78,13 +80,14 @@ def split_words(texts: pa.Array, rules: Rules) -> Iterator[tuple[np.ndarray, pa.
     """For runs of texts: where each text's words begin, and the end, and the words in lower case as UTF-8."""
     marks = {t: chr(MARK + n) for n, t in enumerate(rules.special)}
     special = re.compile("|".join(map(re.escape, sorted(marks, key=len, reverse=True))) or "(?!)")
-    library = Tokenizer.from_str(rules.source).normalizer
+    library = None  # rarely needed
     waiting, size = [], 0
     for n in range(len(texts)):
         text = texts[n].as_py() or ""
         text = special.sub(lambda m: marks[m[0]], text)
         plain = text.lower() if text.isascii() else _lower(text)
         if not text.isascii() and (rules.kinds[_characters(plain)] & UNSURE).any():
+            library = library or Tokenizer.from_str(rules.source).normalizer
             plain = "".join(p if p in marks.values() else library.normalize_str(p) for p in re.split("([\ud800-\udfff])", text))
         waiting.append(plain)
         size += len(plain)
@@ -130,21 +133,37 @@ def _split(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, pa.BinaryAr
 def merge_word(word: bytes, rules: Rules) -> list[int]:
     """The word's pieces: of all neighbours that the vocabulary joins, the earliest rule goes first, from the left."""
     ids = [*(rules.inner[b] for b in word[:-1]), rules.last[word[-1]]]
+    if len(ids) > LONG_WORD:
+        return _merge_long(ids, rules.merges)
+    join, none = rules.merges.get, 1 << 62
+    open_ = [join(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+    while open_ and (first := min(open_)) < none:
+        i = open_.index(first)
+        ids[i:i + 2] = [first & 0xFFFFFFFF]
+        del open_[i]
+        if i:
+            open_[i - 1] = join(ids[i - 1] << 32 | ids[i], none)
+        if i < len(open_):
+            open_[i] = join(ids[i] << 32 | ids[i + 1], none)
+    return ids
+
+
+def _merge_long(ids: list[int], merges: dict[int, int]) -> list[int]:
+    """The same for words of any length, with the open neighbours on a heap."""
     after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-    merges = rules.merges
-    open_ = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+    open_ = [(merges[a << 32 | b], i, a << 32 | b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if a << 32 | b in merges]
     heapify(open_)
     while open_:
-        _, made, i, pair = heappop(open_)
-        j = after[i] if ids[i] == pair[0] else -1
-        if j < 0 or ids[j] != pair[1]:
+        rule, i, pair = heappop(open_)
+        j = after[i]
+        if ids[i] < 0 or j < 0 or ids[i] << 32 | ids[j] != pair:
             continue  # one of the two has been joined to another piece
-        ids[i], ids[j], after[i] = made, -1, after[j]
+        ids[i], ids[j], after[i] = rule & 0xFFFFFFFF, -1, after[j]
         if after[j] >= 0:
             before[after[j]] = i
-        for a, b in ((before[i], i), (i, after[i])):
-            if a >= 0 and b >= 0 and (ids[a], ids[b]) in merges:
-                heappush(open_, (*merges[ids[a], ids[b]], a, (ids[a], ids[b])))
+        for x, y in ((before[i], i), (i, after[i])):
+            if x >= 0 and y >= 0 and (pair := ids[x] << 32 | ids[y]) in merges:
+                heappush(open_, (merges[pair], x, pair))
     return [i for i in ids if i >= 0]
 
 
@@ -211,8 +230,8 @@ class Lexicon:
         offsets = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
         length = np.diff(offsets)
         data = self.column[np.frombuffer(words.buffers()[2], np.uint8)]
-        order = np.argsort(-length, kind="stable")
-        start, going = offsets[:-1][order], np.searchsorted(-length[order], -np.arange(LONGEST + 1), "left")
+        order = np.argsort(-np.minimum(length, LONGEST + 1).astype(np.int16), kind="stable")
+        start, going = offsets[:-1][order], np.searchsorted(-np.minimum(length[order], LONGEST + 1), -np.arange(LONGEST + 1), "left")
         state, place = np.full(len(order), self.first), np.zeros(len(order), np.int64)
         for t, n in enumerate(going[:-1].tolist()):
             arc = self.arcs[state[:n], data[start[:n] + t]]
