@@ -25,7 +25,8 @@ from tokenizers import Regex, Tokenizer, normalizers
 
 FREQUENT, LONGEST = 100_000, 32  # words of the transducer, and their bytes at most
 LONG_WORD = 200  # bytes from which a heap pays off in merging
-SLICE = 1 << 18  # characters handled at once
+SLICE = 1 << 18  # characters handled at once, and tokens
+TOGETHER = 16  # slices whose counts a task adds up before it hands them over
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"  # the split that ``split_words`` makes
 SPACE, OTHER, LETTER, NUMBER, UNSURE = 0, 1, 2, 3, 4
 MARK = 0xD800  # first of the characters that stand for special tokens; no text can hold these
@@ -245,17 +246,36 @@ class Lexicon:
 
 def count_words(texts: DataFrame, rules: Rules) -> DataFrame:
     """All words of a table with the one column of texts, and how often they occur."""
+    def added(found: list[pa.StructArray]) -> list[pa.RecordBatch]:
+        t = pa.table({"word": pa.chunked_array([c.field("values") for c in found], pa.binary()),
+                      "n": pa.chunked_array([c.field("counts") for c in found], pa.int64())})
+        return t.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [w.value_counts() for _, w in split_words(batch.column(0), rules)]
-            if found:
-                t = pa.table({"word": pa.chunked_array([c.field("values") for c in found], pa.binary()),
-                              "n": pa.chunked_array([c.field("counts") for c in found], pa.int64())})
-                yield from t.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+            found = []
+            for _, words in split_words(batch.column(0), rules):
+                found.append(words.value_counts())
+                if len(found) == TOGETHER:
+                    yield from added(found)
+                    found = []
+            yield from added(found)
 
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[bytes]:
+    """The most frequent words, ``most`` of them at most: words of similar counts are taken together or not at all."""
+    counts = counts.where((F.col("n") > 1) & (F.length("word") <= LONGEST)).withColumn("level", F.floor(8 * F.log2("n"))).checkpoint()
+    least, total = 0, 0
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += n
+        if total > most:
+            least = level + 1
+            break
+    return [bytes(r["word"]) for r in counts.where(F.col("level") >= least).select("word").collect()]
+
+
 def _share_file(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Put a file into a shared folder and have Spark hand it to every executor, also to later ones. Gives its name."""
     name = f"lexicon-{uuid.uuid4().hex}.arrow"
@@ -279,10 +299,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, folder: str, text: str = "tex
     columns have no effect; an existing column ``out`` is replaced.
     """
     spark, rules = docs.sparkSession, Rules(vocabulary)
-    counts = count_words(docs.select(text), rules).where(F.length("word") <= LONGEST)
     special = {chr(MARK + n).encode("utf-8", "surrogatepass"): i for n, i in enumerate(rules.special.values())}
-    top = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()]
-    words = sorted(w for w in top if w not in special)
+    words = sorted(set(frequent_words(count_words(docs.select(text), rules), frequent)) - set(special))
     name = _share_file(spark, folder, lambda path: Lexicon.write(words, rules, path))
     shared = spark.sparkContext.broadcast(rules)
 
@@ -306,14 +324,19 @@ def encode_texts(docs: DataFrame, vocabulary: str, folder: str, text: str = "tex
 def decode_ids(ids: Column, vocabulary: str) -> Column:
     """The texts of token ids: their pieces as the vocabulary spells them, with spaces between. Unknown ids are left
     out; null gives null."""
-    tokens = pa.array(Rules(vocabulary).tokens, pa.large_string())
+    tokens = pa.array(Rules(vocabulary).tokens, pa.string())
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        flat, offsets = lists.values, np.asarray(lists.offsets)
-        known = np.asarray(pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False))
-        before = np.append(0, np.cumsum(known))
-        pieces = pa.ListArray.from_arrays(pa.array(before[offsets].astype(np.int32)), tokens.take(flat.filter(pa.array(known))))
-        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, pa.scalar(" ", tokens.type)), None).cast(pa.string())
+        offsets, parts, at = np.asarray(lists.offsets), [pa.array([], pa.string())], 0
+        while at < len(lists):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, "right")) - 1)
+            flat = lists.values.slice(offsets[at], offsets[to] - offsets[at])
+            known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
+            before = np.append(0, np.cumsum(known))[offsets[at:to + 1] - offsets[at]]
+            pieces = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), tokens.take(flat.filter(known)))
+            parts.append(pc.if_else(lists.slice(at, to - at).is_valid(), pc.binary_join(pieces, " "), None))
+            at = to
+        return pa.concat_arrays(parts)
 
     return decode(ids)

@@ -77,6 +77,11 @@ def test_ids_equal_those_of_the_library(spark, odd_docs, no_docs, vocabulary):
             assert (r.token_ids, r.back) == (ids, library.decode(ids, skip_special_tokens=False)), r.text
 
 
+def test_decoding_leaves_out_unknown_ids(spark, vocabulary):
+    ids = spark.createDataFrame([([0, None, -1, 1 << 30, 1],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in ids.select(bpe.decode_ids(F.col("ids"), vocabulary)).collect()] == ['! "', "", None]
+
+
 def test_every_character_is_split_as_the_library_does(vocabulary):
     library, rules = Tokenizer.from_file(vocabulary), bpe.Rules(vocabulary)
     texts = ["".join(f"a{chr(c)}b" for c in range(at, at + 0x400)) for at in range(0, 0x110000, 0x400) if not 0xD800 <= at < 0xE000]
