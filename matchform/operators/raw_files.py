@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,16 @@ def parsed_files(raw: DataFrame) -> DataFrame:
                         F.filter(F.slice("all", 2, F.size("all")), lambda x: x.rlike('[^,"]')).alias("lines"))
 
 
-def rejected(files: DataFrame) -> DataFrame:
+def rejected(files: DataFrame, required: Sequence[str] = I.REQUIRED_COLUMNS) -> DataFrame:
     """Every file that lacks a required column, with those columns and its number of data lines."""
-    missing = I.missing_columns(F.col("header"), I.REQUIRED_COLUMNS)
+    missing = I.missing_columns(F.col("header"), required)
     return files.select("file_name", missing.alias("missing_columns"), F.size("lines").cast("long").alias("n_lines")).where(
         F.size("missing_columns") > 0)
 
 
-def season_lines(files: DataFrame) -> DataFrame:
+def season_lines(files: DataFrame, required: Sequence[str] = I.REQUIRED_COLUMNS) -> DataFrame:
     """Lines of the complete files as raw text, in the shape of ``season_rows``; absent columns are null."""
-    whole = files.where(F.size(I.missing_columns(F.col("header"), I.REQUIRED_COLUMNS)) == 0)
+    whole = files.where(F.size(I.missing_columns(F.col("header"), required)) == 0)
     rows = whole.select("file_name", "header", F.posexplode("lines").alias("at", "line")).select(
         "file_name", (F.col("at") + 1).cast("long").alias("line_no"), "header", _fields(F.col("line")).alias("fields"))
 

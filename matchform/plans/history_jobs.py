@@ -128,7 +128,11 @@ def build_league_history(spark: SparkSession, data_dir: str, out_dir: str | None
         I.raise_on_rejected(files)
     base = sinks.output_dir(spark, "league_history", out_dir)
     sinks.write_table(I.rejected_files(files), f"{base}/rejected_files")
-    cands = H.history_candidates(I.history_input(rows, files))
+    return write_history(H.history_candidates(I.history_input(rows, files)), base).select(*H.HISTORY_COLUMNS)
+
+
+def write_history(cands: DataFrame, base: str) -> DataFrame:
+    """Write the history of candidate records, their quarantine and the summary below ``base``; return the history."""
     # Match keys are resolved once (copies folded, conflicts flagged) and
     # feed both the quarantine and the history.
     keys = H.resolve_match_keys(cands).checkpoint()
@@ -141,7 +145,7 @@ def build_league_history(spark: SparkSession, data_dir: str, out_dir: str | None
     history = sinks.write_table(H.history_from_matches(matches), f"{base}/history",
                                 partition_by=["season"])
     sinks.write_table(H.history_summary(history), f"{base}/summary")
-    return history.select(*H.HISTORY_COLUMNS)
+    return history
 
 
 def quarantine_conflicting_matches(spark: SparkSession, data_dir: str,

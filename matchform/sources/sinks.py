@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.sources.tables import fresh_output_dir
@@ -40,21 +41,26 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV written by :func:`write_csv` with a declared schema.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read the columns of ``schema`` from headered CSV, found by name wherever they stand.
 
-    Strings stay exactly as written: an empty field is null, and no other
-    text is taken for null.
+    All files under ``path`` share one header. Other columns are ignored; a missing one is an error naming it, and so
+    is a value that does not fit its type. Strings stay exactly as written: an empty field is null, and no other text
+    is taken for null.
     """
-    return (spark.read
-            .option("header", True)
-            .option("nullValue", "")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    found = (spark.read
+             .option("header", True)
+             .option("nullValue", "")
+             .option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False)
+             .option("mode", "FAILFAST")
+             .csv(path))
+    missing = [c for c in schema.fieldNames() if c not in found.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
+    return found.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_json(df: DataFrame, path: str) -> None:
