@@ -1,4 +1,8 @@
-"""From raw documents to a training mix: five stages, each written to the shared folder before the next."""
+"""From raw documents to a training mix: five stages, each written to the shared folder before the next.
+
+In every stage null texts count as empty, equal texts are treated alike, and repeated rows are kept or dropped together.
+Rows keep all their columns, whatever their names; only the last stage adds one, ``copy``. An empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +18,17 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. It learns from the labelled documents of the table."""
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~jobs.held_out("doc_id", 4))
+    """Drop documents that the quality classifier rejects. It learns from the labelled documents of the table.
+
+    Without a labelled document of each kind there is nothing to learn from, which is an error: the stage neither keeps
+    nor drops documents on a guess. An empty table needs no labels.
+    """
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~jobs.held_out("doc_id", 4) & F.col("quality").isin(0, 1))
+    kinds = docs.select("doc_id").join(labels, "doc_id").select("quality").distinct().count()
+    if kinds < 2:
+        if docs.isEmpty():
+            return docs
+        raise ValueError(f"{table_path(data_dir, 'labels')} must mark some of the documents as good and some as bad")
     scored = quality.add_quality(docs, quality.fit(docs, labels, "quality"), out="__score")
     return scored.where(F.col("__score") >= jobs.KEEP_SCORE).drop("__score")
 
@@ -32,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = decontaminate.find_benchmark_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return found.where(F.size("benchmark_items") == 0).drop("benchmark_items")
+    found = decontaminate.find_benchmark_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")), out="__items")
+    return found.where(F.size("__items") == 0).drop("__items")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

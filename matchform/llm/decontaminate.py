@@ -113,31 +113,31 @@ def match_texts(texts: pa.Array, indexes: list[ItemIndex]) -> list[list[tuple[in
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                         item_text: str = "text") -> DataFrame:
-    """Add ``benchmark_items``: the items that a document holds, with first word, words and similarity.
+                         item_text: str = "text", out: str = "benchmark_items") -> DataFrame:
+    """Add ``out``: the items that a document holds, with first word, words and similarity.
 
     An item is held when a window of its length has a weighted similarity of ``SIMILARITY`` or more to it, on
     runs of five words without regard to the case of A-Z. Null or empty documents hold nothing, null or empty
     items are held by nothing, and equal items are all reported. Rows are handled one by one, so ties, repeated
-    rows and other columns have no effect; an existing column ``benchmark_items`` is replaced.
+    rows and other columns have no effect; an existing column ``out`` is replaced.
     """
     known = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct()
     passes = -(-known.count() // ITEMS)
     kind = known.schema["id"].dataType
     schema = f"array<struct<item_id:{kind.simpleString()},first_word:int,words:int,similarity:double>>"
-    docs, none = docs.drop("benchmark_items"), F.array().cast(schema)
+    docs, none = docs.drop(out), F.array().cast(schema)
     if passes < 2:
-        found = F.concat(none, _matcher(known.toArrow(), schema)(F.col(text))) if passes else none
-        return docs.withColumn("benchmark_items", found)
+        found = F.array_sort(F.concat(none, _matcher(known.toArrow(), schema)(F.col(text)))) if passes else none
+        return docs.withColumn(out, found)
     # Each pass stores its matches by the text's digest before the next index is built, so tasks hold one at a time.
     digest, stored = F.sha2(F.col(text).cast("binary"), 256), []
     for k in range(passes):
         part = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).toArrow()
         matches = docs.select(digest.alias("__digest"), F.posexplode(_matcher(part, schema)(F.col(text))).alias("__at", "__item"))
         stored.append(matches.distinct().checkpoint())
-    held = reduce(DataFrame.unionAll, stored).groupBy("__digest").agg(F.array_sort(F.collect_list("__item")).alias("benchmark_items"))
+    held = reduce(DataFrame.unionAll, stored).groupBy("__digest").agg(F.array_sort(F.collect_list("__item")).alias(out))
     return (docs.withColumn("__digest", digest).join(held, "__digest", "left").drop("__digest")
-            .withColumn("benchmark_items", F.coalesce("benchmark_items", none)))
+            .withColumn(out, F.coalesce(out, none)))
 
 
 def _matcher(items: pa.Table, schema: str):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.text import lower_ascii, whole_text
@@ -35,38 +35,44 @@ def split_buckets(counts: Iterable[int], capacity: int) -> list[tuple[int, int]]
     return buckets
 
 
-def build_index(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str = "text",
-                capacity: int = CAPACITY, max_depth: int = MAX_DEPTH) -> None:
-    """Write one entry for each distinct text: key, chain, text_sha256, keep_id and group_size.
+def build_index(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
+                max_depth: int = MAX_DEPTH, hash_text: Callable[[Column], Column] = F.xxhash64) -> None:
+    """Write one entry for each distinct text: key, text_sha256, keep_id and group_size.
 
-    Texts are distinct when their bytes differ after lower-casing A-Z; grouping by the text compares those
-    bytes, and tasks fold their own copies before the exchange, so a large group of copies costs each task
-    one row. Each bucket has one owner task, which orders its key range and numbers the texts that share a
-    key as a chain.
+    The keys of all rows are counted first, which sets the directory and its buckets. Then each key of a bucket has one
+    owner task, which elects the row to keep and compares the texts' bytes: the least text of a key equals the greatest
+    one if there is no collision. Keys with several texts get a chain of entries, one for each. Tasks fold their own
+    copies before the exchange, so a large group of copies costs each task one row.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("id"), lower_ascii(whole_text(text)).alias("content"))
-    (rows.groupBy(F.xxhash64("content").alias("key"), "content")
-     .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-     .select("key", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size")
-     .write.parquet(f"{index_dir}/entries"))
-    entries = spark.read.parquet(f"{index_dir}/entries")
-
-    filled = {r["slot"]: r["count"] for r in entries.groupBy(slot(F.col("key"), max_depth).alias("slot")).count().collect()}
-    buckets = split_buckets((filled.get(i, 0) for i in range(1 << max_depth)), capacity)
+    content = lower_ascii(whole_text(text))
+    keys = docs.select(hash_text(content).alias("key"))
+    filled = {r["slot"]: r["count"] for r in keys.groupBy(slot(F.col("key"), max_depth).alias("slot")).count().collect()}
+    buckets = split_buckets([filled.get(i, 0) for i in range(1 << max_depth)], capacity)
+    rows = docs.select(F.col(doc_id).alias("id"), content.alias("content")).withColumn("key", hash_text(F.col("content")))
     if len(buckets) > 1:
         # The directory has at most 2 ** max_depth rows, so sending it to every task is safe at any scale.
         directory = spark.createDataFrame([(i, b) for b, (first, width) in enumerate(buckets)
                                            for i in range(first, first + width)], "slot int, bucket int")
-        owned = entries.withColumn("slot", slot(F.col("key"), max_depth)).join(F.broadcast(directory), "slot").drop("slot")
+        owned = rows.withColumn("slot", slot(F.col("key"), max_depth)).join(F.broadcast(directory), "slot").drop("slot")
     else:
-        owned = entries.withColumn("bucket", F.lit(0))
-    owned = owned.repartition(len(buckets), "bucket")
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
-    owned.withColumn("chain", chain).write.partitionBy("bucket").parquet(f"{index_dir}/buckets")
-
-
-def look_up(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        owned = rows.withColumn("bucket", F.lit(0))
+
+    elected = [F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
+    digest = F.sha2("content", 256).alias("text_sha256")
+    (owned.groupBy("bucket", "key").agg(F.min("content").alias("content"), F.max("content").alias("other"), *elected)
+     .select("bucket", "key", digest, "keep_id", "group_size", (F.col("content") != F.col("other")).alias("collides"))
+     .write.parquet(f"{index_dir}/owners"))
+    owners = spark.read.parquet(f"{index_dir}/owners")
+    entries, collisions = owners.where("not collides").drop("collides"), owners.where("collides").select("key")
+    if not collisions.isEmpty():
+        chains = owned.join(collisions, "key", "left_semi").groupBy("bucket", "key", "content").agg(*elected)
+        entries = entries.unionByName(chains.select("bucket", "key", digest, "keep_id", "group_size"))
+    entries.repartition(len(buckets), "bucket").write.partitionBy("bucket").parquet(f"{index_dir}/buckets")
+
+
+def look_up(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str = "text",
+            hash_text: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Each document's id with the index entry of its text. Entries of a chain are told apart by their digest.
 
     The index has one entry for a text, so a text with very many copies makes one side of the join uneven
@@ -74,7 +80,7 @@ def look_up(docs: DataFrame, index_dir: str, doc_id: str = "doc_id", text: str =
     """
     content = lower_ascii(whole_text(text))
     probes = docs.select(F.col(doc_id).alias("doc_id"), F.sha2(content, 256).alias("text_sha256"),
-                         F.xxhash64(content).alias("key"))
+                         hash_text(content).alias("key"))
     # The index of an empty table has no file to take the columns from.
     schema = f"key long, text_sha256 string, keep_id {docs.schema[doc_id].dataType.simpleString()}, group_size long"
     index = docs.sparkSession.read.schema(schema).parquet(f"{index_dir}/buckets").drop("bucket")
