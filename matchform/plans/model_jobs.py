@@ -50,7 +50,7 @@ def holdout(history: DataFrame) -> DataFrame:
 def scored_holdout(spark: SparkSession, data_dir: str, model: S.OutcomeModel) -> DataFrame:
     """Hold-out rows with truth, label and probabilities. Only these rows are
     kept, in the shared checkpoint folder, for all the metrics that read them."""
-    test = holdout(league_history_frame(spark, data_dir))
+    test = holdout(materialized_history(spark, data_dir))
     # The result is set aside under a neutral name so it never reaches the model.
     truth_aside = test.withColumnRenamed("FTR", "__truth")
     scored = S.score(S.drop_labels(truth_aside), model)
@@ -154,7 +154,7 @@ def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     scored by a group of models in one pass and the metrics grouped by model.
     Each group's few result rows are written before the next one starts."""
     models_df = read_table(spark, data_dir, "models")
-    test = holdout(league_history_frame(spark, data_dir)).withColumnRenamed("FTR", M.TRUE).checkpoint()
+    test = holdout(materialized_history(spark, data_dir)).withColumnRenamed("FTR", M.TRUE).checkpoint()
     head = None
     for models in S.model_groups(models_df):
         feats = sorted({f for m in models for f in m.features})
@@ -178,7 +178,7 @@ def model_classification_report(spark: SparkSession, data_dir: str,
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.class_distribution(holdout(league_history_frame(spark, data_dir)), "FTR")
+    return M.class_distribution(holdout(materialized_history(spark, data_dir)), "FTR")
 
 
 def score_history_with_model(spark: SparkSession, data_dir: str,
