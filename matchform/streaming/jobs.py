@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the landed tables.
 
 Each job reads its table as a file stream and handles every micro-batch with
-``foreachBatch``: the batch is merged into stored state and the batch id is
-logged in the same commit, so a batch that Spark runs again after a failure
-changes nothing, and a restarted query resumes from its checkpoint. The jobs
+``foreachBatch``: its rows are stored under the batch id, so a batch that
+Spark runs again after a failure replaces itself, and a restarted query resumes
+from its checkpoint. What is current follows when the stored rows are read. The jobs
 run with ``availableNow`` (process what has arrived, then stop) and return
 the stored result; a long-running deployment uses a processing-time trigger
 with the same handlers.
@@ -24,12 +24,9 @@ from matchform.operators import ingest as I
 from matchform.operators import metrics as M
 from matchform.plans.incremental_jobs import HistoryRefresher, _schemas
 from matchform.sources import sinks
-from matchform.sources.store import BucketedStore, EpochLog
+from matchform.sources.batches import BatchTable
 from matchform.sources.tables import read_stream, read_table, table_path
 
-EPOCH_LOG = "epoch long"
-
-
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   checkpoint: str) -> None:
     """Run ``handler`` on every micro-batch of what has arrived, then stop."""
@@ -41,14 +38,6 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise RuntimeError(f"stream failed: {q.exception()}")
 
 
-def _epoch_done(store: BucketedStore, epoch: int) -> bool:
-    return not store.logged(EPOCH_LOG).where(F.col("epoch") == epoch).isEmpty()
-
-
-def _epoch_row(spark: SparkSession, epoch: int) -> DataFrame:
-    return spark.createDataFrame([(int(epoch),)], EPOCH_LOG)
-
-
 # ---------------------------------------------------------------- season lines
 
 
@@ -60,44 +49,33 @@ def stream_ingest_season_rows(spark: SparkSession, data_dir: str, out_dir: str |
     base = sinks.output_dir(spark, "stream_records", out_dir)
     schema = I.typed_records(read_table(spark, data_dir, "season_rows").limit(0)) \
         .select(*I.RECORD_COLUMNS).schema
-    store = BucketedStore(spark, f"{base}/records", schema, group_col="file_name")
+    table = BatchTable(spark, f"{base}/records", schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(store, epoch):
-            return
-        lines = I.typed_records(I.distinct_lines(I.accepted_lines(batch, files))) \
-            .select(*I.RECORD_COLUMNS).checkpoint()
-        touched = store.touched_buckets(lines.select("file_name"))
-        known = store.read_buckets(touched)
-        new = lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        store.commit(known.unionByName(new), touched, log=_epoch_row(spark, epoch))
+        table.write(epoch, I.typed_records(I.distinct_lines(I.accepted_lines(batch, files))))
 
     stream = read_stream(spark, table_path(data_dir, "season_rows"), max_files_per_trigger)
     run_available(stream, handle, f"{base}/checkpoint")
-    return store.read()
+    # Rows of one file and line are copies, whichever batches they came in.
+    return table.read().select(*I.RECORD_COLUMNS).distinct()
 
 
 def stream_league_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """League history kept current from a stream of season lines. Each batch
-    revises the matches of the teams it touches and writes the revised rows to
-    ``<out>/revisions``. Returns the stored history."""
+    revises the matches of the teams it touches; the revised rows are found in
+    ``<out>/store/revisions``. Returns the stored history."""
     rows, files = read_table(spark, data_dir, "season_rows"), read_table(spark, data_dir, "season_files")
     typed_schema, hist_schema = _schemas(rows, files)
     base = sinks.output_dir(spark, "stream_history", out_dir)
     refresher = HistoryRefresher(spark, f"{base}/store", typed_schema, hist_schema)
-    revisions = EpochLog(spark, f"{base}/revisions", hist_schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(refresher.history, epoch):
-            return
-        lines = I.typed_records(I.accepted_lines(batch, files))
-        revised = refresher.apply(lines, log=_epoch_row(spark, epoch))
-        revisions.write(epoch, revised)
+        refresher.apply(I.typed_records(I.accepted_lines(batch, files)), epoch)
 
     stream = read_stream(spark, table_path(data_dir, "season_rows"), max_files_per_trigger)
     run_available(stream, handle, f"{base}/checkpoint")
-    return refresher.history.read().select(*H.HISTORY_COLUMNS)
+    return refresher.history().select(*H.HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- forecasts
@@ -109,19 +87,14 @@ def stream_latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | N
     forecast per match; an older forecast arriving late changes nothing."""
     schema = FC.latest_forecast_per_match(read_table(spark, data_dir, "match_forecasts").limit(0)).schema
     base = sinks.output_dir(spark, "stream_latest", out_dir)
-    store = BucketedStore(spark, f"{base}/latest", schema, group_col="home_team")
+    table = BatchTable(spark, f"{base}/latest", schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(store, epoch):
-            return
-        fresh = FC.latest_forecast_per_match(batch).checkpoint()
-        touched = store.touched_buckets(fresh.select("home_team"))
-        merged = FC.latest_forecast_per_match(store.read_buckets(touched).unionByName(fresh))
-        store.commit(merged, touched, log=_epoch_row(spark, epoch))
+        table.write(epoch, FC.latest_forecast_per_match(batch))
 
     stream = read_stream(spark, table_path(data_dir, "match_forecasts"), max_files_per_trigger)
     run_available(stream, handle, f"{base}/checkpoint")
-    return store.read()
+    return FC.latest_forecast_per_match(table.read())
 
 
 _BASE_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
@@ -170,46 +143,27 @@ def stream_forecast_scores(spark: SparkSession, data_dir: str, out_dir: str | No
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-source forecast quality over a stream of forecasts.
 
-    The stored state is the sufficient statistics, plus the ids of forecasts
-    already counted so that a replayed forecast counts once. Every store logs
-    the batch it applied; the id store commits last and guards the batch.
+    Each batch stores its sufficient statistics, which add up over the batches,
+    and the ids it counted. A batch leaves out what earlier ones counted, so a
+    replayed forecast counts once.
     """
     base_dir = sinks.output_dir(spark, "stream_scores", out_dir)
-    stores = {
-        "base": (BucketedStore(spark, f"{base_dir}/base", _BASE_SCHEMA, "source"), ["source"]),
-        "labels": (BucketedStore(spark, f"{base_dir}/labels", _LABEL_SCHEMA, "source"),
-                   ["source", "label"]),
-        "scores": (BucketedStore(spark, f"{base_dir}/scores", _SCORE_SCHEMA, "source"),
-                   ["source", "class", "score"]),
-    }
-    seen = BucketedStore(spark, f"{base_dir}/seen", T.StructType(
-        [T.StructField("forecast_id", T.LongType())]), "forecast_id")
+    tables = [(BatchTable(spark, f"{base_dir}/{name}", schema), keys) for name, schema, keys in (
+        ("base", _BASE_SCHEMA, ["source"]), ("labels", _LABEL_SCHEMA, ["source", "label"]),
+        ("scores", _SCORE_SCHEMA, ["source", "class", "score"]))]
+    seen = BatchTable(spark, f"{base_dir}/seen", "forecast_id long")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(seen, epoch):
-            return
-        ids = batch.select("forecast_id").distinct()
-        touched_ids = seen.touched_buckets(ids)
-        known = seen.read_buckets(touched_ids)
-        fresh = batch.dropDuplicates(["forecast_id"]).join(known, "forecast_id", "left_anti") \
+        fresh = batch.dropDuplicates(["forecast_id"]).join(seen.read(epoch).select("forecast_id"), "forecast_id", "left_anti") \
             .checkpoint()
-        stats = dict(zip(("base", "labels", "scores"),
-                         forecast_statistics(M.scored_forecasts(fresh))))
-        for name in ("base", "labels", "scores"):
-            store, keys = stores[name]
-            if _epoch_done(store, epoch):
-                continue
-            part = stats[name].checkpoint()
-            touched = store.touched_buckets(part.select("source"))
-            summed = store.read_buckets(touched).unionByName(part).groupBy(*keys).agg(
-                *[F.sum(c).alias(c) for c in store.schema.fieldNames() if c not in keys])
-            store.commit(summed, touched, log=_epoch_row(spark, epoch))
-        seen.commit(known.unionByName(fresh.select("forecast_id")), touched_ids,
-                    log=_epoch_row(spark, epoch))
+        for (table, _), part in zip(tables, forecast_statistics(M.scored_forecasts(fresh))):
+            table.write(epoch, part)
+        seen.write(epoch, fresh)
 
     stream = read_stream(spark, table_path(data_dir, "match_forecasts"), max_files_per_trigger)
     run_available(stream, handle, f"{base_dir}/checkpoint")
-    return scores_from_statistics(*(stores[n][0].read() for n in ("base", "labels", "scores")))
+    return scores_from_statistics(*[table.read().groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in table.schema.fieldNames() if c not in keys]) for table, keys in tables])
 
 
 # ---------------------------------------------------------------- fixture requests
@@ -224,12 +178,10 @@ def stream_fixture_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     base = sinks.output_dir(spark, "stream_requests", out_dir)
     probe_f, probe_r = FX.serve_requests(read_table(spark, data_dir, "fixture_requests").limit(0),
                                          rows.limit(0), files)
-    answers = EpochLog(spark, f"{base}/fixtures", probe_f.schema)
-    rejected = EpochLog(spark, f"{base}/rejected", probe_r.schema)
+    answers = BatchTable(spark, f"{base}/fixtures", probe_f.schema)
+    rejected = BatchTable(spark, f"{base}/rejected", probe_r.schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if answers.done(epoch) and rejected.done(epoch):
-            return
         reqs = batch.checkpoint()
         fixtures, rej = FX.serve_requests(reqs, rows, files)
         rejected.write(epoch, rej)
@@ -237,4 +189,4 @@ def stream_fixture_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 
     stream = read_stream(spark, table_path(data_dir, "fixture_requests"), max_files_per_trigger)
     run_available(stream, handle, f"{base}/checkpoint")
-    return answers.read()
+    return answers.read().drop("batch")

@@ -8,6 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from helpers import files_table
+from helpers import lines as season_lines
+from matchform.operators import history as H
+from matchform.operators import ingest as I
 from matchform.plans import forecast_jobs, history_jobs, incremental_jobs
 from matchform.streaming import jobs as S
 
@@ -64,7 +68,6 @@ def test_stream_forecasts_match_batch(spark, split_dir, small_dir, tmp_out):
 def test_history_survives_a_stop_between_stores(spark, small_dir, tmp_out):
     """A batch whose records were stored but whose history was not is redone
     in full on the next run."""
-    from matchform.operators import ingest as I
     from matchform.sources.tables import read_table
 
     rows = read_table(spark, small_dir, "season_rows")
@@ -72,14 +75,36 @@ def test_history_survives_a_stop_between_stores(spark, small_dir, tmp_out):
     typed_schema, hist_schema = incremental_jobs._schemas(rows, files)
     ref = incremental_jobs.HistoryRefresher(spark, tmp_out, typed_schema, hist_schema)
     lines = I.typed_records(I.accepted_lines(rows, files))
-    log = spark.createDataFrame([(0,)], "epoch long")
-    ref.records.commit(lines.dropDuplicates(["file_name", "line_no"]),
-                       range(ref.records.n_buckets), log=log)
-    ref.apply(lines, log=log)
-    assert _rows(ref.history.read().select(*history_jobs.league_history_frame(spark, small_dir).columns)) \
+    ref.records.write(0, lines.limit(40))
+    ref.apply(lines, 0)
+    assert _rows(ref.history().select(*history_jobs.league_history_frame(spark, small_dir).columns)) \
         == _rows(history_jobs.league_history_frame(spark, small_dir))
 
 
+def test_a_match_leaves_the_history_when_records_disagree(spark, tmp_out):
+    first = season_lines(spark, [("01/08/2024", "a", "b", "1", "0", "H"), ("08/08/2024", "b", "a", "2", "2", "D")])
+    late = season_lines(spark, [("01/08/2024", "a", "b", "0", "3", "A")], file_name="L1_late_2425.csv")
+    typed = [I.typed_records(lines) for lines in (first, late)]
+    ref = incremental_jobs.HistoryRefresher(spark, tmp_out, typed[0].schema, H.league_history(typed[0]).schema)
+    ref.apply(typed[0], 0)
+    assert [(r.home_team, r.home_points_last5) for r in ref.history().orderBy("date").collect()] == [("a", None), ("b", 0.0)]
+    for _ in range(2):  # the second time as after a failure
+        ref.apply(typed[1], 1)
+        assert [(r.home_team, r.home_points_last5) for r in ref.history().collect()] == [("b", None)]
+    assert ref.revisions.read().where("batch = 1").count() == 2
+
+
+def test_latest_file_and_line_win(spark, tmp_path):
+    """Rows are made up: one match reported three times."""
+    rows = season_lines(spark, [("01/08/2024", "a", "b", "1", "0", "H"), ("01/08/2024", "a", "b", "1", "1", "D")], file_name="L1_a_2425.csv")
+    rows = rows.unionByName(season_lines(spark, [("01/08/2024", "a", "b", "0", "1", "A")], file_name="L1_b_2425.csv"))
+    rows.write.parquet(f"{tmp_path}/season_rows.parquet")
+    for names, winner in ((["L1_a_2425.csv", "L1_b_2425.csv"], "A"), (["L1_b_2425.csv", "L1_a_2425.csv"], "D")):
+        files_table(spark, names).write.mode("overwrite").parquet(f"{tmp_path}/season_files.parquet")
+        got, = incremental_jobs.upsert_match_results(spark, str(tmp_path), out_dir=f"{tmp_path}/{winner}", n_batches=2).collect()
+        assert got.FTR == winner
+
+
 def test_incremental_refresh_resumes(spark, small_dir, tmp_out):
     first = incremental_jobs.incremental_history_refresh(spark, small_dir, out_dir=tmp_out, n_batches=3)
     again = incremental_jobs.incremental_history_refresh(spark, small_dir, out_dir=tmp_out, n_batches=3)

@@ -74,16 +74,16 @@ def test_every_saved_model_is_compared(spark, small_dir, monkeypatch):
 
 def test_refresh_after_a_stop_between_stores_with_other_batches(spark, small_dir, tmp_out, monkeypatch):
     """Records of a batch are stored, the job stops, and restarts with another number of batches."""
-    from matchform.sources.store import BucketedStore
+    from matchform.sources.batches import BatchTable
 
-    commit = BucketedStore.commit
+    write = BatchTable.write
 
-    def stop(self, *a, **b):
-        if "/history" in self.root:
+    def stop(self, *a):
+        if self.path.endswith("/revisions"):
             raise RuntimeError("stopped")
-        return commit(self, *a, **b)
+        return write(self, *a)
 
-    monkeypatch.setattr(BucketedStore, "commit", stop)
+    monkeypatch.setattr(BatchTable, "write", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         incremental_jobs.incremental_history_refresh(spark, small_dir, out_dir=tmp_out, n_batches=3)
     monkeypatch.undo()
