@@ -11,18 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.tokens import shingles, slices, split_words
+from matchform.llm.tokens import mix, shingles, slices, split_words
 
 WIDTH, SIMILARITY = 5, 0.8
-# Bits in which the fingerprints of texts may differ. At a similarity of 0.8 the mean is 10 and the deviation 3.
-RADIUS = 20
+# Bits of 256 in which the fingerprints of texts may differ. At a similarity of 0.8 the mean is 40 and the deviation 6.
+RADIUS = 63
 ITEMS = 20_000  # benchmark items that tasks hold at once; a larger benchmark is searched in several passes
 _FILTER_BITS = 20
+_BLOCKS = 16  # of 16 bits each
+# Two blocks that differ in up to 3 bits meet when one is listed with 1 of its bits changed and sought with 2.
+_LISTED, _SOUGHT = (np.array([sum(1 << b for b in bits) for k in range(n + 1) for bits in combinations(range(16), k)])
+                    for n in (1, 2))
 
 
-def _fingerprint(hashes: np.ndarray) -> int:
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes)).view(np.uint64)[0])
+def _fingerprint(hashes: np.ndarray) -> np.ndarray:
+    """The blocks of a fingerprint of 256 bits: each is 1 if more than half of the shingles have it."""
+    wide = mix(hashes[:, None] + np.arange(4, dtype=np.uint64))
+    ones = np.unpackbits(wide.view(np.uint8), axis=1).sum(0, dtype=np.int64)
+    return np.packbits(2 * ones > len(hashes)).view(np.uint16)
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -34,20 +40,17 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class ItemIndex:
     """Items with shingles of one width, found by fingerprint.
 
-    Fingerprints are cut into 8 blocks of a byte. Two that differ in at most ``RADIUS`` bits differ in at most
-    ``RADIUS // 8`` bits of some block, so each item is listed under all such neighbours of its blocks.
+    Two fingerprints that differ in at most ``RADIUS`` bits differ in at most ``RADIUS // 16`` = 3 bits of one of
+    their 16 blocks. Each item is listed under its blocks and their closest neighbours; a search looks up the
+    neighbours of its own blocks, which leads to all such items and to a sixth of the others.
     """
 
     def __init__(self, width: int, items: list[tuple[int, np.ndarray]]):
         self.width, self.ids, self.shingles = width, [i for i, _ in items], [s for _, s in items]
-        self.codes = np.array([_fingerprint(s) for s in self.shingles], np.uint64)
-        masks = [sum(1 << b for b in bits) for k in range(RADIUS // 8 + 1) for bits in combinations(range(8), k)]
-        lists: list[list[list[int]]] = [[[] for _ in range(256)] for _ in range(8)]
-        for n, code in enumerate(self.codes.tolist()):
-            for block in range(8):
-                for m in masks:
-                    lists[block][(code >> 8 * block & 255) ^ m].append(n)
-        self.lists = [[np.array(x, np.int64) for x in block] for block in lists]
+        self.codes = np.array([_fingerprint(s) for s in self.shingles], np.uint16)
+        keys = self._keys(self.codes, _LISTED)
+        order = np.argsort(keys, axis=None, kind="stable")
+        self.keys, self.listed = keys.ravel()[order], (order // keys[0].size).astype(np.int32)
         # Where a shingle lies in items, and their sizes: this tells which windows of a document to look at.
         places = np.unique(np.array([(h, at, len(s)) for s in self.shingles for at, h in enumerate(s.tolist())],
                                     np.uint64).reshape(-1, 3), axis=0)
@@ -55,10 +58,22 @@ class ItemIndex:
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.known & np.uint64((1 << _FILTER_BITS) - 1)] = True
 
-    def near(self, code: int) -> np.ndarray:
+    @staticmethod
+    def _keys(codes: np.ndarray, changes: np.ndarray) -> np.ndarray:
+        blocks = codes.astype(np.int32)[..., None] ^ changes.astype(np.int32)
+        return blocks + (np.arange(_BLOCKS, dtype=np.int32) << 16)[:, None]
+
+    def proposed(self, code: np.ndarray) -> np.ndarray:
+        """Items that share a listed block with the neighbours of ``code``."""
+        keys = self._keys(code, _SOUGHT).ravel()
+        low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        n = high - low
+        return np.unique(self.listed[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)])
+
+    def near(self, code: np.ndarray) -> np.ndarray:
         """All items whose fingerprint lies within ``RADIUS`` of ``code``."""
-        found = np.unique(np.concatenate([self.lists[b][code >> 8 * b & 255] for b in range(8)]))
-        return found[np.bitwise_count(self.codes[found] ^ np.uint64(code)) <= RADIUS]
+        found = self.proposed(code)
+        return found[np.bitwise_count(self.codes[found] ^ code).sum(1, dtype=np.int64) <= RADIUS]
 
     def windows(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Item-sized windows (document, first and last shingle) worth a fingerprint: those that could line up
