@@ -55,8 +55,27 @@ def _byte(value: Column, position: int) -> Column:
     return F.shiftrightunsigned(value, 8 * position).bitwiseAND(F.lit(255))
 
 
+def links_to_representatives(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Some links of distinct values ``code``: at most two for every pair of byte positions, so never more than 56 each.
+
+    Codes that agree in all but two bytes form a group, and each is linked to the smallest and the greatest code of
+    its group that lie within ``distance`` bits. In a dense cloud of fingerprints this already joins nearly all of them.
+    """
+    byte = [F.shiftleft(F.lit(255).cast("long"), 8 * i) for i in range(8)]
+    others = [F.bitwise_not(i.bitwiseOR(j)) for i, j in combinations(byte, 2)]
+    keys = F.array(*[F.struct(F.lit(n).alias("n"), F.col("code").bitwiseAND(m).alias("rest")) for n, m in enumerate(others)])
+    posted = codes.select(F.struct("code", "least").alias("one"), F.explode(keys).alias("key"))
+    ends = posted.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low.code < high.code")
+    met = posted.join(ends.select("key", F.explode(F.array("low", "high")).alias("end")), "key")
+    near = F.bit_count(F.col("one.code").bitwiseXOR(F.col("end.code"))) <= distance
+    return met.where((F.col("one.code") != F.col("end.code")) & near).select(
+        F.col("one.least").alias("a"), F.col("end.least").alias("b"))
+
+
 def linked_fingerprints(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Pairs (a, b) of the ids ``least`` of distinct values ``code`` that differ in at most ``distance`` bits.
+    """Links (a, b) between groups ``least`` of distinct values ``code`` that differ in at most ``distance`` bits.
+
+    Codes that already have the same ``least`` are not linked again. If each has its own, these are all pairs.
 
     Every code is posted under three of its bytes at a time, for all ``TRIPLES`` of positions. Codes that meet
     are counted: both must share 8 - ``distance`` bytes, the least that the distance allows, before their bits
@@ -71,8 +90,15 @@ def linked_fingerprints(codes: DataFrame, distance: int = DISTANCE) -> DataFrame
     b = a.toDF("other", "b", "k")
     differ = F.col("code").bitwiseXOR(F.col("other"))
     shared = sum((F.when(_byte(differ, p) == 0, 1).otherwise(0) for p in range(8)), F.lit(0))
-    return a.join(b, (F.col("key") == F.col("k")) & (F.col("code") < F.col("other")) & (shared >= 8 - distance)
-                  & (F.bit_count(differ) <= distance)).select("a", "b")
+    return a.join(b, (F.col("key") == F.col("k")) & (F.col("code") < F.col("other"))
+                  & (F.col("a") != F.col("b")) & (shared >= 8 - distance) & (F.bit_count(differ) <= distance)).select("a", "b")
+
+
+def _named(codes: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each ``least`` by the smallest one that its links reach."""
+    groups = connected_components(links)
+    return codes.join(groups, F.col("least") == F.col("node"), "left").select(
+        "code", F.coalesce("component", "least").alias("least"))
 
 
 def find_near_duplicates(docs: DataFrame, width: int = SHINGLE, distance: int = DISTANCE, doc_id: str = "doc_id",
@@ -81,15 +107,16 @@ def find_near_duplicates(docs: DataFrame, width: int = SHINGLE, distance: int =
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; component_id is the smallest
     id reachable over links, the document's own included. Copies share a fingerprint and are linked through
-    it, so a group of copies costs the search no more than one document. Null and empty texts have fingerprint
+    it, so a group of copies costs the search no more than one document. Fingerprints are first linked to
+    representatives; the search for all others then only links groups that are still apart. Null and empty texts have fingerprint
     0 and are linked like any other. Repeated rows are returned as often as they come; other columns are
     ignored; an empty table gives an empty result. Rows that share an id count as one document, which links them.
     """
     # Fingerprints are computed once and kept in the shared checkpoint folder.
     printed = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), width).alias("code")).checkpoint()
     codes = printed.groupBy("code").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(linked_fingerprints(codes, distance))
-    named = codes.join(groups, F.col("least") == F.col("node"), "left").select(
-        F.col("code").alias("c"), F.coalesce("component", "least").alias("component_id"))
+    codes = _named(codes, links_to_representatives(codes, distance)).checkpoint()
+    named = _named(codes, linked_fingerprints(codes, distance)).select(
+        F.col("code").alias("c"), F.col("least").alias("component_id"))
     return printed.join(named, F.col("code") == F.col("c")).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
