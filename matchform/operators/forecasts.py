@@ -80,3 +80,36 @@ def settle_forecasts(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     return forecasts.join(results, same, "left").select(
         "forecast_id", "source", "pred_FTR", "result", (F.col("pred_FTR") == F.col("result")).alias("is_correct"),
         F.coalesce(F.col("true_FTR") != F.col("result"), F.lit(False)).alias("disputed"))
+
+
+BEST_ODDS = {"H": "MaxH", "D": "MaxD", "A": "MaxA"}
+MATCH = ("Div", "date", "home_team", "away_team")
+
+
+def best_odds(season_lines: DataFrame) -> DataFrame:
+    """The greatest odds on offer for each result of a match, over all its lines."""
+    return season_lines.select(
+        "Div", C.parse_match_date("Date").alias("date"), C.present_or_null("HomeTeam").alias("home_team"),
+        C.present_or_null("AwayTeam").alias("away_team"), *[C.parse_decimal(c).alias(c) for c in BEST_ODDS.values()],
+    ).groupBy(*MATCH).agg(*[F.max(c).alias(c) for c in BEST_ODDS.values()])
+
+
+def settle_value_bets(forecasts: DataFrame, matches: DataFrame, odds: DataFrame) -> DataFrame:
+    """What one unit on every result that a source rates above the market would have returned.
+
+    Only forecasts made before the day of the match count, the latest one of each source. A result is backed if
+    its probability times its best odds exceeds one. Sources without a settled match are listed with zeros.
+    """
+    stated = [F.col(f"pred_proba_{c}") for c in RESULT_CLASSES]
+    early = forecasts.where((F.to_date("made_at") < F.col("date")) & ~F.greatest(*[p.isNull() for p in stated]))
+    settled = latest_forecast_per_match(early).join(matches.select(*MATCH, "FTR"), list(MATCH)).join(odds, list(MATCH), "left")
+    n_bets, returned = F.lit(0), F.lit(0.0)
+    for result, column in BEST_ODDS.items():
+        p, offer = F.col(f"pred_proba_{result}"), F.col(column)
+        backed = F.coalesce((offer > 1) & ~F.isnan(p) & (p * offer > 1 + 1e-9), F.lit(False))
+        n_bets += backed.cast("int")
+        returned += F.when(backed & (F.col("FTR") == result), offer).otherwise(0.0)
+    sums = settled.groupBy("source").agg(F.count(F.lit(1)).alias("n_matches"), F.sum(n_bets).alias("n_bets"),
+                                         F.sum(returned).alias("returned"))
+    out = forecasts.select("source").distinct().join(sums, "source", "left").na.fill(0, ["n_matches", "n_bets", "returned"])
+    return out.withColumn("roi", F.when(F.col("n_bets") > 0, F.col("returned") / F.col("n_bets") - 1))

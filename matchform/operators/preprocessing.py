@@ -1,6 +1,6 @@
-"""Training-set statistics for model features: medians, means and scales.
+"""Training-set statistics for model features: medians, means, scales, and drift since training.
 
-Each statistic is one aggregation pass over the training rows with one
+Each training statistic is one aggregation pass over the training rows with one
 aggregate per feature; no per-feature job and no explode of the rows. The exact
 median keeps a value-to-count map per feature, which stays small for the
 model's features (point and goal sums, day counts, two-decimal odds); the
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.operators import ranking
+
 # Relative rank error of the approximate median is 1 / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
 
@@ -64,3 +66,27 @@ def feature_scaling(train: DataFrame, features: Sequence[str]) -> DataFrame:
         spark = train.sparkSession
         return spark.createDataFrame([], "feature string, median double, mean double, scale double")
     return scaling_for(train, meds)
+
+
+def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature the shares of nulls on both sides, and the greatest distance between the two distributions.
+
+    The distance (Kolmogorov-Smirnov) is 0 for equal distributions and 1 for ranges that do not overlap. Both
+    sides are counted by value first, so only distinct values are put in order, range by range.
+    """
+    def values(df: DataFrame, is_old: int) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+        return df.select(pairs.alias("p")).select("p.*", F.lit(is_old).alias("old"), F.lit(1 - is_old).alias("new"))
+
+    counts = values(old, 1).unionAll(values(new, 0)).groupBy("feature", "value").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new")).checkpoint()
+    absent = F.col("value").isNull()
+    nulls = counts.groupBy("feature").agg(*[
+        F.try_divide(F.sum(F.when(absent, F.col(side)).otherwise(0)), F.sum(side)).alias(f"null_share_{side}") for side in ("old", "new")])
+    run = ranking.running_sums(counts.where(~absent), ["value"], [F.floor(F.col("value") * 10)],
+                               {"old": F.col("old"), "new": F.col("new")}, ["feature"], totals=True)
+    gap = F.abs(F.try_divide("cum_old", "tot_old") - F.try_divide("cum_new", "tot_new"))
+    apart = run.groupBy("feature").agg(F.max(gap).alias("distance"))
+    named = old.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return named.join(nulls, "feature", "left").join(apart, "feature", "left").select(
+        "feature", "null_share_old", "null_share_new", "distance")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.operators import calibration
 from matchform.operators import forecasts as FC
 from matchform.operators import ingest as I
 from matchform.operators import metrics as M
@@ -76,3 +77,14 @@ def bookmaker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecasts against the results that the season files report."""
     return FC.settle_forecasts(read_table(spark, data_dir, "match_forecasts"), history_matches(spark, data_dir))
+
+
+def settle_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a source's forecasts beat the market: one unit on every result that the best odds seem to underrate."""
+    lines = I.accepted_lines(read_table(spark, data_dir, "season_rows"), read_table(spark, data_dir, "season_files"))
+    return FC.settle_value_bets(read_table(spark, data_dir, "match_forecasts"), history_matches(spark, data_dir), FC.best_odds(lines))
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of unplayed matches, corrected for the confidence that each source's past forecasts deserved."""
+    return calibration.recalibrate(read_table(spark, data_dir, "match_forecasts"))

@@ -290,3 +290,10 @@ def predict_fixtures_with_form(spark: SparkSession, data_dir: str, model_id: int
     formed = fixture_pre_match_form(spark, data_dir)
     preds = _fixture_predictions(formed, model)
     return sinks.write_table(preds, sinks.output_dir(spark, "form_predictions", out_dir))
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of upcoming fixtures have moved from those that the model was trained on."""
+    from matchform.operators import preprocessing as PP
+
+    return PP.feature_drift(_train_rows(spark, data_dir), fixture_pre_match_form(spark, data_dir), ALL_FEATURES)
