@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from matchform.functions.columns import RESULT_CLASSES
 from matchform.operators import fixtures as FX
+from matchform.operators import history as H
+from matchform.operators import ingest as I
 from matchform.operators import metrics as M
 from matchform.operators import scoring as S
+from matchform.operators import season_finish
 from matchform.operators import splits as SP
 from matchform.operators.history import FORM_FEATURES, MATCH_KEY
 from matchform.operators.ingest import ODDS_COLUMNS
@@ -297,3 +300,16 @@ def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchform.operators import preprocessing as PP
 
     return PP.feature_drift(_train_rows(spark, data_dir), fixture_pre_match_form(spark, data_dir), ALL_FEATURES)
+
+
+def simulate_season_finish(spark: SparkSession, data_dir: str, model_id: int = ODDS_MODEL_ID) -> DataFrame:
+    """Each league's current season played out from forecasts of its remaining matches."""
+    matches = history_matches(spark, data_dir).checkpoint()
+    season = H.latest_season_value(matches)
+    lines = I.accepted_lines(read_table(spark, data_dir, "season_rows"), read_table(spark, data_dir, "season_files"))
+    unplayed = I.fixture_records(lines).where(F.col("unplayed") & (F.col("season") == season)).select(
+        *season_finish.FIXTURE, "file_name", "line_no", *ODDS_COLUMNS)
+    left = season_finish.remaining_fixtures(unplayed, matches)
+    scored = S.score(S.drop_labels(left), _model(spark, data_dir, model_id), keep=season_finish.FIXTURE)
+    table = season_finish.season_finish(H.league_standings(matches.where(F.col("season") == season)), scored)
+    return table.select(F.lit(model_id).cast("long").alias("model_id"), "*")
