@@ -88,6 +88,12 @@ def test_links_of_a_dense_group_grow_with_its_size(spark):
     assert {r.least for r in groups.collect()} == {0} and simhash.linked_fingerprints(groups).count() == 0
 
 
+def test_representatives_are_found_without_sending_postings_to_every_task(spark):
+    links = simhash.links_to_representatives(spark.range(500).select(F.xxhash64("id").alias("code"), F.col("id").alias("least")))
+    links.collect()
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_fingerprints_match_brute_force(spark, monkeypatch):
     draw = random.Random(2)
     codes = [draw.getrandbits(64) for _ in range(20)]
