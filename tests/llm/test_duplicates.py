@@ -94,6 +94,12 @@ def test_representatives_are_found_without_sending_postings_to_every_task(spark)
     assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_fingerprints_are_linked_without_sending_postings_to_every_task(spark):
+    links = simhash.linked_fingerprints(spark.range(500).select(F.xxhash64("id").alias("code"), F.col("id").alias("least")))
+    links.collect()
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_fingerprints_match_brute_force(spark, monkeypatch):
     draw = random.Random(2)
     codes = [draw.getrandbits(64) for _ in range(20)]
