@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchform.operators import season_finish
 from matchform.plans import model_jobs
@@ -51,6 +52,17 @@ def test_remaining_fixtures_count_once(spark):
     assert (r.home_team, r.file_name, r.line_no, r.AvgH) == ("a", "f", 9, 3.0)
 
 
+def test_runs_and_matches_are_not_sent_to_every_task(spark):
+    days = spark.range(50).select(F.lit("L").alias("Div"), F.lit(DAY).alias("date"), F.col("id").cast("string").alias("home_team"),
+                                  F.lit("x").alias("away_team"), F.lit("f").alias("file_name"), F.col("id").alias("line_no"))
+    left = season_finish.remaining_fixtures(days, days.where("line_no < 9").select("date", "home_team", "away_team"))
+    game = F.struct(F.lit(1).cast("long").alias("seed"), F.lit(0.5).alias("h"), F.lit(0.7).alias("hd"), F.lit(True).alias("home"))
+    chances = season_finish.chances_of_first(days.select("Div", F.col("home_team").alias("team"), F.lit(3).cast("long").alias("points"), F.array(game).alias("games")))
+    for df, n in (left, 41), (chances, 50):
+        assert len(df.collect()) == n
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_job_over_the_tables(spark, small_dir):
     rows = model_jobs.simulate_season_finish(spark, small_dir).collect()
     firsts = defaultdict(float)
