@@ -1,8 +1,10 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
+from matchform.operators import ingest as I
 
 
 def _one(spark, expr, values, schema="v string"):
@@ -61,3 +63,11 @@ def test_tied_probabilities(spark):
     assert tuple(got[0]) == ("A", 0.4, 0.0)
     assert got[1][0] == "D" and abs(got[1][2] - 0.1) < 1e-12
     assert got[2][0] is None and got[2][2] is None
+
+
+def test_parsing_all_fields_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
+    lines = spark.createDataFrame([("1",) * len(I.RAW_COLUMNS)], ", ".join(f"{c} string" for c in I.RAW_COLUMNS))
+    I.typed_records(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
