@@ -92,3 +92,15 @@ def test_window_size_is_a_parameter(spark, k):
     got = _x_form(hist)[4]
     pts = {1: 3.0, 3: 4.0}[k]
     assert got[0] == pts
+
+
+def test_history_of_some_teams_equals_their_part_of_the_whole(spark):
+    teams = "abcdefg"
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(n), teams[n % 7], teams[(n * 3 + 1) % 7], "L", "2023/2024", n % 4, n % 3,
+             "HDA"[n % 3], 2.0, 3.0, None) for n in range(60)]
+    matches = spark.createDataFrame(rows, "date date, home_team string, away_team string, Div string, season string, "
+                                          "FTHG int, FTAG int, FTR string, AvgH double, AvgD double, AvgA double")
+    chosen = spark.createDataFrame([("a",), ("new",)], "team string")
+    want = H.history_from_matches(matches).where("home_team = 'a' or away_team = 'a'")
+    got = H.history_of_teams(matches, chosen)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
