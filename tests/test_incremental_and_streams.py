@@ -13,6 +13,7 @@ from helpers import lines as season_lines
 from matchform.operators import history as H
 from matchform.operators import ingest as I
 from matchform.plans import forecast_jobs, history_jobs, incremental_jobs
+from matchform.sources.tables import read_table
 from matchform.streaming import jobs as S
 
 
@@ -118,3 +119,14 @@ def test_upsert_is_idempotent(spark, small_dir, tmp_out):
     assert _rows(a) == _rows(b)
     keys = [(r.date, r.home_team, r.away_team) for r in a.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_copies_in_a_batch_are_stored_as_they_come_and_count_once(spark, small_dir, tmp_out):
+    rows, files = (read_table(spark, small_dir, t) for t in ("season_rows", "season_files"))
+    lines = I.typed_records(I.accepted_lines(rows.where("line_no < 9"), files))
+    stores = [incremental_jobs.HistoryRefresher(spark, f"{tmp_out}/{n}", *incremental_jobs._schemas(rows, files)) for n in range(2)]
+    for store, batch in zip(stores, (lines, lines.union(lines))):
+        store.apply(batch, 0)
+    once, twice = stores
+    assert twice.records.read().count() == 2 * once.records.read().count() > 0
+    assert sorted(map(str, twice.history().collect())) == sorted(map(str, once.history().collect()))
