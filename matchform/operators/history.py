@@ -300,11 +300,10 @@ def latest_season_value(history: DataFrame) -> Column:
 
 
 def latest_season(history: DataFrame) -> DataFrame:
-    latest = latest_season_value(history)
-    return history.agg(
-        F.max("season").alias("season"),
-        F.count_if(F.col("season") == latest).alias("n_matches"),
-    )
+    """The latest season and its matches, counted season by season in one pass."""
+    sizes = history.where(F.col("season").isNotNull()).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
+    return sizes.agg(F.max("season").alias("season"),
+                     F.coalesce(F.max_by("n", "season"), F.lit(0).cast("long")).alias("n_matches"))
 
 
 def chronological_preview(history: DataFrame, n: int = 10) -> DataFrame:
