@@ -78,12 +78,12 @@ def quarantined_records(candidates: DataFrame) -> DataFrame:
         "file_name", "line_no", *MATCH_KEY, "FTHG", "FTAG", "FTR")
 
 
-def appearances(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def appearances(matches: DataFrame, carry: Sequence[str] = (), both: Sequence[str] = ()) -> DataFrame:
     """Two rows per match, one per team, in a single pass over the matches.
 
     Columns: the match key, ``season``, ``Div``, ``team``, ``opponent``,
-    ``is_home``, ``gf``, ``ga``, ``points`` and any ``carry`` columns, which are
-    kept on the home row only (null on the away row).
+    ``is_home``, ``gf``, ``ga``, ``points``, any columns in ``both``, and any
+    ``carry`` columns, which are kept on the home row only (null on the away row).
     """
     def side(is_home: bool) -> Column:
         team, opp = ("home_team", "away_team") if is_home else ("away_team", "home_team")
@@ -98,6 +98,7 @@ def appearances(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             F.col(gf).cast("int").alias("gf"),
             F.col(ga).cast("int").alias("ga"),
             C.points_for_side("FTR", "H" if is_home else "A").alias("points"),
+            *[F.col(c).alias(c) for c in both],
             *[(F.col(c) if is_home else F.lit(None).cast(matches.schema[c].dataType)).alias(c)
               for c in carry],
         )
@@ -140,13 +141,16 @@ def with_form(apps: DataFrame, k: int = DEFAULT_K, default_rest: int = DEFAULT_R
     )
 
 
-def to_match_grain(form_rows: DataFrame, carry: Sequence[str], either: Sequence[str] = ()) -> DataFrame:
-    """Fold home and away appearance rows back into one row per match. Flags in ``either`` are true if one row's is."""
+def to_match_grain(form_rows: DataFrame, both: Sequence[str], carry: Sequence[str], either: Sequence[str] = ()) -> DataFrame:
+    """Fold home and away appearance rows back into one row per match. Flags in ``either`` are true if one row's is.
+
+    Texts, which both rows have, are grouped by: Spark sorts all rows to aggregate a text, but hashes numbers.
+    """
     home = F.col("is_home") == 1
     aggs = [F.max(F.when(home, F.col(c))).alias(c) for c in carry] + [F.max(c).alias(c) for c in either]
     for prefix, cond in (("home_", home), ("away_", ~home)):
         aggs += [F.max(F.when(cond, F.col(f))).alias(prefix + f) for f in FORM_FIELDS]
-    return form_rows.groupBy(*MATCH_KEY).agg(*aggs)
+    return form_rows.groupBy(*MATCH_KEY, *both).agg(*aggs)
 
 
 def league_history(records: DataFrame, k: int = DEFAULT_K,
@@ -159,7 +163,7 @@ def league_history(records: DataFrame, k: int = DEFAULT_K,
 def history_from_matches(matches: DataFrame, k: int = DEFAULT_K,
                          default_rest: int = DEFAULT_REST) -> DataFrame:
     """The history from agreed, conflict-free matches (one row per key)."""
-    return _history_from_appearances(appearances(matches, carry=("FTR", *ODDS_COLUMNS)), k, default_rest)
+    return _history_from_appearances(appearances(matches, carry=ODDS_COLUMNS, both=("FTR",)), k, default_rest)
 
 
 def history_of_teams(matches: DataFrame, teams: DataFrame, k: int = DEFAULT_K,
@@ -169,7 +173,7 @@ def history_of_teams(matches: DataFrame, teams: DataFrame, k: int = DEFAULT_K,
     Only the sequences of these teams and their opponents are computed. Matches are dealt by team once, which serves
     both the choice of sequences and their windows.
     """
-    apps = appearances(matches, carry=("FTR", *ODDS_COLUMNS))
+    apps = appearances(matches, carry=ODDS_COLUMNS, both=("FTR",))
     opponents = apps.join(teams, "team", "left_semi").select(F.col("opponent").alias("team")).distinct()
     needed = teams.select("team", F.lit(True).alias("chosen")).unionByName(
         opponents.select("team", F.lit(False).alias("chosen"))).groupBy("team").agg(F.max("chosen").alias("chosen"))
@@ -178,10 +182,8 @@ def history_of_teams(matches: DataFrame, teams: DataFrame, k: int = DEFAULT_K,
 
 
 def _history_from_appearances(apps: DataFrame, k: int, default_rest: int, either: Sequence[str] = ()) -> DataFrame:
-    carry = ("season", "Div", "FTR", *ODDS_COLUMNS)
     formed = with_form(apps, k, default_rest)
-    # season and Div ride on both rows already; keep them from the home row.
-    folded = to_match_grain(formed, carry, either)
+    folded = to_match_grain(formed, ("season", "Div", "FTR"), ODDS_COLUMNS, either)
     return folded.select(*HISTORY_COLUMNS, *either)
 
 

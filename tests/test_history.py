@@ -104,3 +104,21 @@ def test_history_of_some_teams_equals_their_part_of_the_whole(spark):
     want = H.history_from_matches(matches).where("home_team = 'a' or away_team = 'a'")
     got = H.history_of_teams(matches, chosen)
     assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_home_and_away_rows_are_folded_without_sorting(spark):
+    matches = spark.createDataFrame([], "date date, home_team string, away_team string, Div string, season string, "
+                                        "FTHG int, FTAG int, FTR string, AvgH double, AvgD double, AvgA double")
+    assert "SortAggregate" not in _plan(H.history_from_matches(matches.repartition(2)))
+
+
+def test_latest_season_reads_the_history_once(spark):
+    rows = [("2022/2023",), ("2023/2024",), (None,), ("2023/2024",)]
+    history = spark.createDataFrame(rows, "season string")
+    assert [tuple(r) for r in H.latest_season(history).collect()] == [("2023/2024", 2)]
+    assert [tuple(r) for r in H.latest_season(history.where("season is null")).collect()] == [(None, 0)]
+    assert "subquery" not in _plan(H.latest_season(history)).lower()
