@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from matchform.operators import calibration, forecasts, preprocessing
+from matchform.operators import history as H
 from matchform.plans import forecast_jobs, model_jobs
 
 FORECAST = ("forecast_id long, source string, Div string, date date, home_team string, away_team string, true_FTR string, "
@@ -89,3 +90,10 @@ def test_jobs_over_the_tables(spark, small_dir):
     assert len(fixed) == open_ones.count() and all(sum(tuple(r)[2:]) == pytest.approx(1, abs=0.002) for r in fixed)
     drift = {r.feature: r.distance for r in model_jobs.monitor_feature_drift(spark, small_dir).collect()}
     assert set(drift) == set(model_jobs.ALL_FEATURES) and all(d is None or 0 <= d <= 1 for d in drift.values())
+
+
+def test_drift_finds_the_matches_once(spark, small_dir, monkeypatch):
+    found, resolve = [], H.resolve_match_keys
+    monkeypatch.setattr(H, "resolve_match_keys", lambda c: found.append(c) or resolve(c))
+    model_jobs.monitor_feature_drift(spark, small_dir)
+    assert len(found) == 1
