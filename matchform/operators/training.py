@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def fit_outcome_model(train: DataFrame, features: Sequence[str], name: str,
     """Fit preprocessing and classifier on ``train``; returns the model as
     numbers, as a Spark pipeline, and the number of training rows."""
     train = train.where(F.col(label).isNotNull())
-    n_train = train.count()
+    sizes = dict(train.groupBy(label).count().collect())
+    n_train = sum(sizes.values())
     if n_train == 0:
         raise ValueError("the training set is empty")
     meds = {f: m for f, m in PP.fitted_medians(train, features).items() if m is not None}
@@ -65,9 +66,8 @@ def fit_outcome_model(train: DataFrame, features: Sequence[str], name: str,
 
     prep = SQLTransformer(statement=preprocessing_statement(kept, medians, means, scales))
     assembler = VectorAssembler(inputCols=[_z(f) for f in kept], outputCol="features")
-    indexer = StringIndexer(inputCol=label, outputCol="label_idx",
-                            stringOrderType="alphabetAsc").fit(train)
-    classes = list(indexer.labels)
+    classes = sorted(sizes)
+    indexer = StringIndexerModel.from_labels(classes, inputCol=label, outputCol="label_idx")
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)

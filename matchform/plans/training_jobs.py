@@ -64,8 +64,9 @@ def train_model(spark: SparkSession, data_dir: str, features: Sequence[str], nam
                 out_dir: str | None = None) -> DataFrame:
     """Fit on all seasons but the latest, evaluate on the latest; see :func:`train_on`."""
     # The history feeds several passes (counts, statistics, every optimizer
-    # step reads the training rows), so it is materialized once.
-    history = league_history_frame(spark, data_dir).checkpoint()
+    # step reads the training rows), so it is materialized once, with the
+    # columns that they read.
+    history = league_history_frame(spark, data_dir).select("season", "FTR", *features).checkpoint()
     return train_on(history, features, name, sinks.output_dir(spark, f"model_{name}", out_dir))
 
 

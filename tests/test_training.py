@@ -4,6 +4,8 @@ from pyspark.ml import PipelineModel
 
 from matchform.operators import scoring as S
 from matchform.operators import training as T
+from matchform.operators.ingest import ODDS_COLUMNS
+from matchform.plans import model_jobs, training_jobs
 
 
 def _synthetic(n=400, seed=5):
@@ -70,3 +72,9 @@ def test_empty_training_set_is_an_error(spark):
     df = spark.createDataFrame([], "AvgH double, AvgD double, AvgA double, FTR string")
     with pytest.raises(ValueError, match="empty"):
         T.fit_outcome_model(df, ["AvgH"], "m")
+
+
+def test_training_stores_only_the_columns_it_reads(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training_jobs, "train_on", lambda history, *rest: history.columns)
+    assert training_jobs.train_odds_model(spark, small_dir) == ["season", "FTR", *ODDS_COLUMNS]
+    assert model_jobs._train_rows(spark, small_dir).columns == ["season", *model_jobs.ALL_FEATURES]
