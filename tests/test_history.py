@@ -122,3 +122,9 @@ def test_latest_season_reads_the_history_once(spark):
     assert [tuple(r) for r in H.latest_season(history).collect()] == [("2023/2024", 2)]
     assert [tuple(r) for r in H.latest_season(history.where("season is null")).collect()] == [(None, 0)]
     assert "subquery" not in _plan(H.latest_season(history)).lower()
+
+
+def test_each_field_of_a_line_is_parsed_once(spark):
+    cands = H.history_candidates(I.history_input(lines(spark, []), None))
+    plan = cands._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"^(\d{1,2}/\d{1,2}/") == 1
