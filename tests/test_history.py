@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import history as H
 from matchform.operators import ingest as I
+from matchform.plans import model_jobs
 from tests.helpers import files_table, lines
 
 # Made-up matches of three teams; the expected values are team X's form
@@ -128,3 +129,12 @@ def test_each_field_of_a_line_is_parsed_once(spark):
     cands = H.history_candidates(I.history_input(lines(spark, []), None))
     plan = cands._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(r"^(\d{1,2}/\d{1,2}/") == 1
+
+
+def test_a_stored_history_has_only_the_columns_asked_for(spark, tmp_out):
+    lines(spark, MATCHES).write.parquet(f"{tmp_out}/season_rows.parquet")
+    files_table(spark, ["L1_2425.csv"]).write.parquet(f"{tmp_out}/season_files.parquet")
+    stored = model_jobs.materialized_history(spark, tmp_out, ["season", "FTR"])
+    assert stored.columns == ["season", "FTR"]
+    assert sorted(r.FTR for r in stored.collect()) == sorted(m[5] for m in MATCHES)
+    assert {r.FTR: r.n for r in model_jobs.class_distribution(spark, tmp_out).collect()} == {"H": 3, "D": 2, "A": 2}
