@@ -200,12 +200,21 @@ def test_passages_that_an_earlier_document_quotes_in_part(spark):
     assert found >= {(4 * n + 2, 4 * n + 1) for n in range(cases)}
 
 
+def test_every_earlier_document_with_a_passage_is_named(spark):
+    """Made-up texts: six share a passage, and one is there twice."""
+    passage = prose(60, 60)
+    texts = [f"{prose(600 + n, 70)} {passage} {prose(700 + n, 70)}" for n in range(6)]
+    docs = spark.createDataFrame([*enumerate(texts), (6, texts[5].upper())], "doc_id long, text string")
+    found = {(r.doc_id, r.earlier_id, r.words) for r in passages.find_repeated_passages(docs).collect()}
+    assert found == {(a, b, 60) for a in range(6) for b in range(a)} | {(6, 5, 200)}
+
+
 def test_partners_are_the_first_and_the_last_before(spark, monkeypatch):
-    monkeypatch.setattr(passages, "BLOCK_BITS", 1)
+    monkeypatch.setattr(passages, "PART", 2)
     ids = {1: [3], 2: [4, 5, 9, 10, 11, 30], 3: [7, 8]}
     rows = [(k, d, d << 32 | 60 + d) for k, ds in ids.items() for d in ds]
     found = passages.earlier_partners(spark.createDataFrame(rows, "key long, doc_id long, span long")).collect()
-    want = {(d, p) for ds in ids.values() for n, d in enumerate(ds) if n for p in (ds[0], ds[n - 1])}
+    want = {(d, p) for ds in ids.values() for n, d in enumerate(ds) for p in ds[:n]}
     assert sorted((r.doc_id, r.partner.id) for r in found) == sorted(want)
     assert all((r.begin, r.end, r.partner.begin) == (r.doc_id, 60 + r.doc_id, r.partner.id) for r in found)
 
