@@ -27,6 +27,11 @@ def _long_form(row: DataFrame, features: Sequence[str], fields: dict[str, str])
     return row.select(F.inline(F.array(*structs)))
 
 
+def folded(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """The distinct rows of some columns and, in ``weight``, how many rows each stands for."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight))
+
+
 def feature_medians(train: DataFrame, features: Sequence[str],
                     approximate: bool = False) -> DataFrame:
     """Per feature: the median of its non-null values (interpolated, or an
@@ -39,19 +44,27 @@ def feature_medians(train: DataFrame, features: Sequence[str],
     return _long_form(train.agg(*aggs), features, {"median": "m", "n_null": "n"})
 
 
-def fitted_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
+def fitted_medians(train: DataFrame, features: Sequence[str], weight: str | None = None) -> dict[str, float | None]:
     """Medians as driver-side model parameters (one number per feature)."""
+    if weight:
+        return train.agg(*[F.percentile(F.col(f).cast("double"), 0.5, F.col(weight)).alias(f) for f in features]).first().asDict()
     return {r.feature: r.median for r in feature_medians(train, features).collect()}
 
 
-def scaling_for(train: DataFrame, medians: dict[str, float]) -> DataFrame:
+def scaling_for(train: DataFrame, medians: dict[str, float], weight: str | None = None) -> DataFrame:
     """Mean and population deviation (1 when zero) of each feature after its
     nulls take the median."""
     feats = list(medians)
     aggs = []
     for i, f in enumerate(feats):
         x = F.coalesce(F.col(f).cast("double"), F.lit(float(medians[f])))
-        aggs += [F.avg(x).alias(f"mu{i}"), F.stddev_pop(x).alias(f"sd{i}"),
+        mean, deviation = F.avg(x), F.stddev_pop(x)
+        if weight:  # distances from the median are small, so their squares lose no digits
+            n, apart = F.col(weight), x - F.lit(float(medians[f]))
+            off = F.sum(n * apart) / F.sum(n)
+            mean = off + F.lit(float(medians[f]))
+            deviation = F.sqrt(F.greatest(F.sum(n * apart * apart) / F.sum(n) - off * off, F.lit(0.0)))
+        aggs += [mean.alias(f"mu{i}"), deviation.alias(f"sd{i}"),
                  F.lit(float(medians[f])).alias(f"md{i}")]
     long = _long_form(train.agg(*aggs), feats, {"median": "md", "mean": "mu", "sd": "sd"})
     scale = F.when((F.col("sd").isNull()) | (F.col("sd") == 0), F.lit(1.0)).otherwise(F.col("sd"))

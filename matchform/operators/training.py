@@ -47,19 +47,20 @@ def preprocessing_statement(features: Sequence[str], medians: Sequence[float],
 
 def fit_outcome_model(train: DataFrame, features: Sequence[str], name: str,
                       label: str = "FTR", c: float = 1.0, max_iter: int = MAX_ITER,
-                      tol: float = TOL) -> tuple[OutcomeModel, PipelineModel, int]:
+                      tol: float = TOL, weight: str | None = None) -> tuple[OutcomeModel, PipelineModel, int]:
     """Fit preprocessing and classifier on ``train``; returns the model as
-    numbers, as a Spark pipeline, and the number of training rows."""
+    numbers, as a Spark pipeline, and the number of training rows. ``weight``
+    names a column that tells how many equal rows each one stands for."""
     train = train.where(F.col(label).isNotNull())
-    sizes = dict(train.groupBy(label).count().collect())
+    sizes = dict(train.groupBy(label).agg(F.sum(weight) if weight else F.count(F.lit(1))).collect())
     n_train = sum(sizes.values())
     if n_train == 0:
         raise ValueError("the training set is empty")
-    meds = {f: m for f, m in PP.fitted_medians(train, features).items() if m is not None}
+    meds = {f: m for f, m in PP.fitted_medians(train, features, weight).items() if m is not None}
     kept = [f for f in features if f in meds]
     if not kept:
         raise ValueError("every feature is null in the training set")
-    stats = {r.feature: r for r in PP.scaling_for(train, {f: meds[f] for f in kept}).collect()}
+    stats = {r.feature: r for r in PP.scaling_for(train, {f: meds[f] for f in kept}, weight).collect()}
     medians = [float(meds[f]) for f in kept]
     means = [float(stats[f].mean) for f in kept]
     scales = [float(stats[f].scale) for f in kept]
@@ -72,7 +73,9 @@ def fit_outcome_model(train: DataFrame, features: Sequence[str], name: str,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     prepared = indexer.transform(assembler.transform(prep.transform(train)))
-    lr_model = lr.fit(prepared.select("features", "label_idx"))
+    if weight:
+        lr = lr.setWeightCol(weight)
+    lr_model = lr.fit(prepared.select("features", "label_idx", *([weight] if weight else [])))
     decoder = IndexToString(inputCol="prediction", outputCol="pred_label", labels=classes)
     pipeline = PipelineModel(stages=[prep, assembler, lr_model, decoder])
 

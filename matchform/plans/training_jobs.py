@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchform.functions.columns import RESULT_CLASSES
 from matchform.operators import fixtures as FX
 from matchform.operators import metrics as M
+from matchform.operators import preprocessing as PP
 from matchform.operators import scoring as S
 from matchform.operators import splits as SP
 from matchform.operators import training as T
@@ -147,19 +148,27 @@ def backtest_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the odds model would have done in each season, had it been trained on the matches before it.
 
     One row per season whose earlier matches hold all three results. Models are fitted one after another, as
-    each is a distributed fit of its own; only the seasons' first days reach the driver.
+    each is a distributed fit of its own; only the seasons' first days reach the driver. Odds have two decimals, so
+    many matches have the same ones: equal matches are counted once, and every fit reads the counts.
     """
     history = league_history_frame(spark, data_dir).select("date", "season", "FTR", *ODDS_COLUMNS).checkpoint()
     first_days = history.groupBy("FTR").agg(F.min("date").alias("day")).collect()
     all_seen = max((r.day for r in first_days), default=None)
-    parts = [history.limit(0).select("season", F.lit(0).cast("long").alias("n_train"), F.col("FTR").alias(M.TRUE),
+    seasons = history.groupBy("season").agg(F.min("date")).orderBy("season").collect()
+    starts = sorted({start for _, start in seasons})
+    begun = sum(((F.col("date") >= F.lit(day)).cast("int") for day in starts), F.lit(0))
+    counted = PP.folded(history.withColumn("begun", begun), ["begun", "season", "FTR", *ODDS_COLUMNS], "n").checkpoint()
+    parts = [counted.limit(0).select("season", "n", F.lit(0).cast("long").alias("n_train"), F.col("FTR").alias(M.TRUE),
                                      F.lit("").alias(M.PRED), *[F.lit(0.0).alias(p) for p in PROBS])]
-    for season, start in history.groupBy("season").agg(F.min("date")).orderBy("season").collect():
+    for season, start in seasons:
         if len(first_days) < len(RESULT_CLASSES) or start <= all_seen:
             continue
-        model, _, n_train = T.fit_outcome_model(history.where(F.col("date") < F.lit(start)), ODDS_COLUMNS, ODDS_MODEL_NAME)
-        test = history.where(F.col("season").eqNullSafe(F.lit(season))).withColumnRenamed("FTR", M.TRUE)
-        parts.append(S.score(test, model, keep=["season", M.TRUE]).select(
-            "season", F.lit(n_train).cast("long").alias("n_train"), M.TRUE, M.PRED, *PROBS))
-    head = M.headline(reduce(DataFrame.unionByName, parts).checkpoint(), ["season", "n_train"], with_curves=False)
+        before = counted.where(F.col("begun") <= starts.index(start))
+        model, _, n_train = T.fit_outcome_model(before, ODDS_COLUMNS, ODDS_MODEL_NAME, weight="n")
+        test = counted.where(F.col("season").eqNullSafe(F.lit(season))).withColumnRenamed("FTR", M.TRUE)
+        parts.append(S.score(test, model, keep=["season", "n", M.TRUE]).select(
+            "season", "n", F.lit(n_train).cast("long").alias("n_train"), M.TRUE, M.PRED, *PROBS))
+    scored = reduce(DataFrame.unionByName, parts).checkpoint()
+    matches = scored.withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    head = M.headline(matches, ["season", "n_train"], with_curves=False)
     return head.select("season", "n_train", F.col("n_scored").alias("n_test"), "accuracy", "f1_macro", "log_loss")

@@ -78,3 +78,15 @@ def test_training_stores_only_the_columns_it_reads(spark, small_dir, monkeypatch
     monkeypatch.setattr(training_jobs, "train_on", lambda history, *rest: history.columns)
     assert training_jobs.train_odds_model(spark, small_dir) == ["season", "FTR", *ODDS_COLUMNS]
     assert model_jobs._train_rows(spark, small_dir).columns == ["season", *model_jobs.ALL_FEATURES]
+
+
+def test_counted_rows_fit_as_their_copies_do(spark):
+    x, y = _synthetic(60)
+    rows = [(*[None if np.isnan(v) else round(float(v), 1) for v in r], "ADH"[c], 1 + i % 4) for i, (r, c) in enumerate(zip(x, y))]
+    counted = spark.createDataFrame(rows, "AvgH double, AvgD double, AvgA double, FTR string, n long")
+    each = spark.createDataFrame([r for r in rows for _ in range(r[-1])], counted.schema)
+    a, _, n = T.fit_outcome_model(counted, ODDS_COLUMNS, "counted", weight="n")
+    b, _, m = T.fit_outcome_model(each, ODDS_COLUMNS, "each")
+    assert n == m == each.count() and a.medians == b.medians
+    for part in ("means", "scales", "coefficients"):
+        assert np.allclose(getattr(a, part), getattr(b, part), atol=1e-5)
