@@ -158,9 +158,12 @@ def quarantine_conflicting_matches(spark: SparkSession, data_dir: str,
 
 def rejected_season_rows(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Lines that do not enter the history, with the first reason that applies."""
+    """Lines that do not enter the history, with the first reason that applies.
+
+    Copies of a line share its reason, so only the rejected lines are made distinct, not all of them.
+    """
     rows, files = _rows(spark, data_dir), _files(spark, data_dir)
-    recs = I.typed_records(I.distinct_lines(I.accepted_lines(rows, files)))
+    recs = I.parsed_once(I.typed_records(I.accepted_lines(rows.select(*I.RAW_COLUMNS), files)))
     cands = H.history_candidates(recs)
     reason = (F.when(F.col("date").isNull(), "bad_date")
               .when(F.col("home_team").isNull() | F.col("away_team").isNull(), "missing_team")
@@ -170,7 +173,7 @@ def rejected_season_rows(spark: SparkSession, data_dir: str,
         .where(F.col("reason").isNotNull())
     conflicted = cands.join(H.conflicting_keys(cands), list(H.MATCH_KEY), "left_semi") \
         .select("file_name", "line_no", F.lit("conflict").alias("reason"), "raw_date")
-    out = early.unionByName(conflicted)
+    out = early.unionByName(conflicted).distinct()
     return sinks.write_table(out, sinks.output_dir(spark, "rejected_lines", out_dir))
 
 

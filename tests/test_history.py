@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import history as H
 from matchform.operators import ingest as I
-from matchform.plans import model_jobs
+from matchform.plans import history_jobs, model_jobs
 from tests.helpers import files_table, lines
 
 # Made-up matches of three teams; the expected values are team X's form
@@ -138,3 +138,15 @@ def test_a_stored_history_has_only_the_columns_asked_for(spark, tmp_out):
     assert stored.columns == ["season", "FTR"]
     assert sorted(r.FTR for r in stored.collect()) == sorted(m[5] for m in MATCHES)
     assert {r.FTR: r.n for r in model_jobs.class_distribution(spark, tmp_out).collect()} == {"H": 3, "D": 2, "A": 2}
+
+
+def test_rejected_lines_are_listed_once(spark, tmp_path):
+    """A made-up file, landed twice, with a line for each reason."""
+    rows = lines(spark, [("01/08/24", "A", "B", "1", "0", "H"), ("32/08/24", "A", "C", "1", "0", "H"), ("02/08/24", "na", "C", "1", "0", "H"),
+                         ("03/08/24", "A", "D", None, None, " "), ("04/08/24", "A", "E", "1", "0", "X"), ("05/08/24", "B", "C", "1", "0", "H"),
+                         ("05/08/24", "B", "C", "0", "0", "D")])
+    rows.union(rows).write.parquet(f"{tmp_path}/season_rows.parquet")
+    files_table(spark, ["L1_2425.csv"]).write.parquet(f"{tmp_path}/season_files.parquet")
+    found = history_jobs.rejected_season_rows(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted((r.line_no, r.reason) for r in found) == [
+        (2, "bad_date"), (3, "missing_team"), (4, "unplayed"), (5, "bad_result"), (6, "conflict"), (7, "conflict")]
